@@ -364,7 +364,7 @@ def ingest_feed_lines(spark: SparkSession, root: str) -> DataFrame:
         store.replace(QUARANTINE, decoded.where(F.col("decode_status") == "bad").select(
             *feed.LINE_COLUMNS, F.col("decode_reason").alias("reason")))
         events = decoded.where(F.col("decode_status") == "event").select(*feed.DECODED_COLUMNS, "folder")
-        table = events.withColumn("arrival_day", F.try_to_date(F.substring("folder", 1, 10), F.lit("yyyy/MM/dd")))
+        table = events.withColumn("arrival_day", F.try_to_timestamp(F.substring("folder", 1, 10), F.lit("yyyy/MM/dd")).cast("date"))
         store.replace_partitions("ingested_events", table, "arrival_day")
     finally:
         decoded.unpersist()
