@@ -36,6 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+# Version of the folder layout below the shared folder.  A change in how jobs
+# lay out collections, lakes or stream checkpoints gets a new number, so state
+# written by an older layout is never read as if it were current.
+STATE_LAYOUT = 3
+
+
 def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     """Folder for one job's collections and checkpoints over one input root.
 
@@ -43,4 +49,4 @@ def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     a digest of the input root.
     """
     digest = hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/wallpulse/{digest}/{job}"
+    return f"{shared_dir(spark)}/wallpulse/layout-{STATE_LAYOUT}/{digest}/{job}"
