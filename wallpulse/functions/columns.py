@@ -50,7 +50,18 @@ def hour_folder_of(source_file: ColumnOrName, prefix: str = "") -> Column:
 
 def hour_folder_start(folder: ColumnOrName) -> Column:
     """Start instant of an hour folder ``yyyy/MM/dd/HH`` (NULL if malformed)."""
-    return F.try_to_timestamp(_col(folder), F.lit("yyyy/MM/dd/HH"))
+    f = _col(folder)
+
+    def part(start: int, n: int) -> Column:
+        return F.substring(f, start, n).try_cast("int")
+
+    ok = f.rlike(r"^\d{4}/\d{2}/\d{2}/\d{2}$")
+    return F.when(ok, F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), F.lit(0), F.lit(0)))
+
+
+def hour_index(t: Column) -> Column:
+    """Whole hours since the epoch of a timestamp (floor)."""
+    return F.floor(F.unix_seconds(t) / 3600)
 
 
 def margin_folders(day: dt.date | str, margin_hours: int = 1) -> list[str]:
@@ -107,13 +118,13 @@ def text_day(presto_ts: ColumnOrName) -> Column:
     """The one report day whose day filter a text time can pass, or NULL.
 
     A text ``s`` lies between ``'X'`` and ``'X 24:00:00'`` only if it starts
-    with ``X``, so the candidate is its first ten characters, checked against
-    the bounds rebuilt from the parsed date.
+    with ``X``; so the candidate is its first ten characters when they are a
+    valid ``yyyy-MM-dd`` date and ``s`` does not pass ``'X 24:00:00'``.
     """
     s = _col(presto_ts)
-    cand = F.substring(s, 1, 10).try_cast("date")
-    canon = F.date_format(cand, "yyyy-MM-dd")
-    ok = (s >= canon) & (s <= F.concat(canon, F.lit(" 24:00:00")))
+    head = F.substring(s, 1, 10)
+    cand = head.try_cast("date")
+    ok = head.rlike(r"^\d{4}-\d{2}-\d{2}$") & cand.isNotNull() & (s <= F.concat(head, F.lit(" 24:00:00")))
     return F.when(ok, cand)
 
 
@@ -122,13 +133,12 @@ def filed_for_text_day(source_file: ColumnOrName, day_col: ColumnOrName, margin_
 
     The scan reads the day's 24 hour folders and ``margin_hours`` on each
     side, i.e. folders whose hour starts in
-    ``[day - margin, day + 1 day + margin)``.
+    ``[day - margin, day + 1 day + margin)``; compared as whole hours since
+    the epoch.
     """
-    start = hour_folder_start(hour_folder_of(source_file, prefix))
-    day_start = _col(day_col).cast("timestamp")
-    lo = day_start - F.make_interval(hours=F.lit(margin_hours))
-    hi = day_start + F.make_interval(days=F.lit(1), hours=F.lit(margin_hours))
-    return (start >= lo) & (start < hi)
+    folder_hour = hour_index(hour_folder_start(hour_folder_of(source_file, prefix)))
+    day_hour = F.unix_date(_col(day_col)).cast("long") * 24
+    return (folder_hour >= day_hour - margin_hours) & (folder_hour < day_hour + 24 + margin_hours)
 
 
 def epoch_millis(t: ColumnOrName) -> Column:

@@ -24,6 +24,7 @@ from wallpulse.functions.columns import (
     utc_day,
 )
 from wallpulse.operators.aggregates import type_counts
+from wallpulse.operators.computed import computed_once
 from wallpulse.operators.filters import of_type, with_event_time
 from wallpulse.operators.windows import tumble, window_bounds
 from wallpulse.schema import (
@@ -192,11 +193,9 @@ def report_days(events: DataFrame, margin_hours: int = 1) -> DataFrame:
     ``margin_hours`` of it.  Text ranges of different days are disjoint, so
     every day's report is computed from one pass over the table.
     """
-    cand = text_day("presto_ts")
-    return events.withColumn("_cand", cand).withColumn(
-        "report_day",
-        F.when(filed_for_text_day("source_file", "_cand", margin_hours), F.col("_cand")),
-    ).drop("_cand")
+    with_cand = computed_once(events, _cand=text_day("presto_ts"))
+    day = F.when(filed_for_text_day("source_file", "_cand", margin_hours), F.col("_cand"))
+    return computed_once(with_cand, report_day=day).drop("_cand")
 
 
 def wall_change_daily_series(

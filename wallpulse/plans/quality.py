@@ -19,9 +19,11 @@ from wallpulse.functions.columns import (
     filed_for_text_day,
     hour_folder_of,
     hour_folder_start,
+    hour_index,
     text_day,
     utc_day,
 )
+from wallpulse.operators.computed import computed_once
 from wallpulse.schema import EVENT_COLUMNS, KNOWN_EVENT_TYPES
 
 
@@ -33,9 +35,8 @@ def late_arrivals_report(events: DataFrame, margin_hours: int = 1) -> DataFrame:
     rounded down.
     """
     folder = hour_folder_of("source_file")
-    start = hour_folder_start(folder)
     late = F.col("event_time").isNotNull() & (
-        start >= F.date_trunc("hour", "event_time") + F.make_interval(hours=F.lit(margin_hours + 1))
+        hour_index(hour_folder_start(folder)) >= hour_index(F.col("event_time")) + (margin_hours + 1)
     )
     lag_ms = F.unix_millis("arrived_at") - F.unix_millis("event_time")
     out = events.groupBy(folder.alias("folder")).agg(
@@ -48,8 +49,7 @@ def late_arrivals_report(events: DataFrame, margin_hours: int = 1) -> DataFrame:
 
 def missed_by_day_margin(events: DataFrame, first_day: dt.date | str, last_day: dt.date | str, margin_hours: int = 1) -> DataFrame:
     """Per report day and event type: rows the day filter selects, read by the scan or filed too late."""
-    cand = text_day("presto_ts")
-    rows = events.withColumn("day", cand).where(
+    rows = computed_once(events, day=text_day("presto_ts")).where(
         F.col("day").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))
     )
     in_scan = filed_for_text_day("source_file", "day", margin_hours)
