@@ -236,6 +236,10 @@ def campaign_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.campaign_daily_summary(_events(spark, root))
 
 
+def wallgroup_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wallgroup_daily_summary(_events(spark, root))
+
+
 def wall_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.wall_funnel_daily(_events(spark, root))
 

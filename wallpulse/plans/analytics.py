@@ -72,6 +72,15 @@ def campaign_daily_summary(events: DataFrame) -> DataFrame:
     return daily_type_summary(events, "campaign_id")
 
 
+def wallgroup_daily_summary(events: DataFrame) -> DataFrame:
+    """Per wall group and UTC day: the five type counts, product CTR and engagement rate.
+
+    Wall groups bundle walls across a brand's site; this is the grain at
+    which wall placements are compared.
+    """
+    return daily_type_summary(events, "wallgroup_id")
+
+
 def wall_funnel_daily(events: DataFrame) -> DataFrame:
     """Per wall and UTC day: wall impression -> product impression -> product click, with step rates."""
     steps = {
