@@ -165,3 +165,24 @@ def test_on_time_counts_in_update_mode_equal_the_replay(spark, scratch_dir):
     live = store.read("w").select(*cols)
     batch = replay.kept_window_counts(spark.read.parquet(lake), "2 minutes", 20).select(*cols)
     assert Counter(map(tuple, live.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_polling_stream_picks_up_files_as_they_land(spark, scratch_dir):
+    from wallpulse.sinks.store import CollectionStore
+
+    files = four_files()
+    lake = os.path.join(scratch_dir, "lake")
+    write_files(lake, files[:2])
+    store = CollectionStore(spark, os.path.join(scratch_dir, "store"))
+    events = stream_events(spark, lake)
+    counts = streams.running_counts(events)
+    key = ["brand", "wall_id", "wallgroup_id", "campaign_id"]
+    q = streams.upsert_stream(counts, store, "running", key, os.path.join(scratch_dir, "ckpt"), once=False, poll="1 second")
+    try:
+        q.processAllAvailable()
+        assert [r.impressions for r in store.read("running").collect()] == [3]
+        write_files(lake, files[2:], start_index=2)
+        q.processAllAvailable()
+        assert [r.impressions for r in store.read("running").collect()] == [5]
+    finally:
+        q.stop()
