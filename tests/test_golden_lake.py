@@ -7,10 +7,8 @@ B = (bolt, w1, g1, c2), N = (acme, w2, g1, no campaign).
 from __future__ import annotations
 
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from wallpulse.plans import feed, metrics, reports
 from wallpulse.sources.lake import NoFolderError, read_day, read_lines
