@@ -102,16 +102,10 @@ def wall_impressions_yesterday(spark: SparkSession, root: str, day: dt.date = RE
     return out
 
 
-_PAIR_KEY = [
-    "brand", "wall_id", "wallgroup_id", "campaign_id", "click_time",
-    "imp_brand", "imp_wall_id", "imp_wallgroup_id", "imp_campaign_id", "impression_time",
-]
-
-
 def product_clicks_with_impressions(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Click groups beside same-wall impression groups, stored by column name."""
+    """Click groups beside same-wall impression groups, stored as engagement documents."""
     out = reports.product_clicks_with_impressions(_events(spark, root), day)
-    collection_store(spark, root).upsert(CTR_PAIRS_TODAY, documents.keyed_documents(out, _PAIR_KEY))
+    collection_store(spark, root).upsert(CTR_PAIRS_TODAY, documents.engagement_documents(out))
     return out
 
 
@@ -123,16 +117,16 @@ def product_impressions_per_click(spark: SparkSession, root: str, day: dt.date =
 
 
 def engagement_pairs_yesterday(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """All product click/impression group pairs of the day before, stored by column name."""
+    """All product click/impression group pairs of the day before, stored as engagement documents."""
     out = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    collection_store(spark, root).upsert(ENGAGEMENT_YESTERDAY, documents.keyed_documents(out, _PAIR_KEY))
+    collection_store(spark, root).upsert(ENGAGEMENT_YESTERDAY, documents.engagement_documents(out))
     return out
 
 
 def engagement_pairs_today(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """All product click/impression group pairs of the report day, stored by column name."""
+    """All product click/impression group pairs of the report day, stored as engagement documents."""
     out = reports.engagement_pairs(_events(spark, root), day)
-    collection_store(spark, root).upsert(ENGAGEMENT_TODAY, documents.keyed_documents(out, _PAIR_KEY))
+    collection_store(spark, root).upsert(ENGAGEMENT_TODAY, documents.engagement_documents(out))
     return out
 
 
@@ -163,7 +157,7 @@ def write_product_ctr_docs(spark: SparkSession, root: str, day: dt.date = REPORT
 
 def write_engagement_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    return _stored(spark, root, f"{ENGAGEMENT_YESTERDAY}_documents", documents.engagement_documents(rows))
+    return _stored(spark, root, ENGAGEMENT_YESTERDAY, documents.engagement_documents(rows))
 
 
 def write_wall_change_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
@@ -190,8 +184,8 @@ def daily_reports(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
     jobs = {
         "wall_impressions_today": documents.wall_documents(reports.wall_impressions_by_instant(events, day)),
         "wall_impressions_yesterday": documents.wall_documents(reports.wall_impressions_by_instant(events, yesterday)),
-        "product_clicks_with_impressions": documents.keyed_documents(
-            reports.product_clicks_with_impressions(events, day), _PAIR_KEY
+        "product_clicks_with_impressions": documents.engagement_documents(
+            reports.product_clicks_with_impressions(events, day)
         ),
         "product_impressions_per_click": documents.ctr_documents(reports.product_impressions_per_click(events, day)),
         "engagement_pairs_yesterday": documents.engagement_documents(reports.engagement_pairs(events, yesterday)),
