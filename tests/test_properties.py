@@ -78,3 +78,25 @@ def test_integer_division_truncates_toward_zero(spark):
     df = spark.createDataFrame([(-400, 12), (400, 12), (7, 0), (-7, 2)], "a long, b long")
     got = [r.q for r in df.select(int_div("a", "b").alias("q")).collect()]
     assert got == [-33, 33, None, -3]
+
+
+def test_grid_size_follows_the_pair_count():
+    from wallpulse.operators.joins import grid_blocks
+
+    assert grid_blocks(0, 10) == 1
+    assert grid_blocks(1000, 1000) == 1
+    assert grid_blocks(10_000, 10_000) == 10
+    assert grid_blocks(10**9, 10**9) == 64
+
+
+@pytest.mark.parametrize("blocks", [1, 3, None])
+def test_all_pairs_is_the_full_product(spark, blocks):
+    from collections import Counter
+
+    from wallpulse.operators.joins import all_pairs
+
+    left = spark.createDataFrame([(i, None if i % 3 == 0 else f"l{i}") for i in range(7)], "a int, s string")
+    right = spark.createDataFrame([(j, f"r{j % 2}") for j in range(5)], "b int, t string")
+    got = Counter(tuple(r) for r in all_pairs(left, right, blocks).select("a", "s", "b", "t").collect())
+    want = Counter((a, s, b, t) for a, s in map(tuple, left.collect()) for b, t in map(tuple, right.collect()))
+    assert got == want
