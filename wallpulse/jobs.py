@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallpulse.operators.filters import report_day_rows
-from wallpulse.plans import analytics, collections, feed, metrics, quality, replay, reports
+from wallpulse.plans import analytics, blocks, collections, feed, metrics, quality, replay, reports
 from wallpulse.session import job_dir, use_utc
 from wallpulse.sinks import documents
 from wallpulse.sinks.store import ID, CollectionStore
@@ -462,3 +462,36 @@ def stream_wall_impressions_upsert(spark: SparkSession, root: str) -> DataFrame:
     rows = replay.kept_window_counts(_events(spark, root), "20 minutes", 0)
     rows = rows.select(*metrics.KEY, "window_start", "window_end", "impressions")
     return _replayed(spark, root, "stream_wall_impressions", rows, list(metrics.KEY) + ["window_start"])
+
+
+# -- building blocks, each over a whole table ----------------------------------
+def filter_event_type(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.events_of_type(_events(spark, root), "wall-impression")
+
+
+def filter_day(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return blocks.events_on_day(_events(spark, root), day)
+
+
+def agg_count_by_instant(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.instant_counts(_events(spark, root), "wall-impression")
+
+
+def agg_count_expression(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return blocks.comparison_counts(_events(spark, root), day)
+
+
+def join_full_by_instant(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return blocks.clicks_beside_impressions(_events(spark, root), day)
+
+
+def join_inner_days(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return blocks.instants_across_days(_events(spark, root), day)
+
+
+def union_all_slices(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return blocks.lake_slices(_lines(spark, root), day)
+
+
+def fn_time_texts(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.time_texts(_events(spark, root))

@@ -1,0 +1,7 @@
+-- Every wall-impression instant of 2021-06-29 beside every instant of 2021-06-30 with the same key.
+WITH y AS (SELECT brand, wall_id, wallgroup_id, campaign_id, timezone('UTC', event_time) AS previous_time, count(*) AS previous
+           FROM (SELECT * FROM wall_events WHERE (substr(source_file, 1, 10) = '2021/06/29' OR substr(source_file, 1, 13) IN ('2021/06/28/23', '2021/06/30/00')) AND presto_ts BETWEEN '2021-06-29' AND '2021-06-29 24:00:00' AND event_type = 'wall-impression' AND event_time IS NOT NULL) GROUP BY ALL),
+     t AS (SELECT brand, wall_id, wallgroup_id, campaign_id, timezone('UTC', event_time) AS current_time, count(*) AS current
+           FROM (SELECT * FROM wall_events WHERE (substr(source_file, 1, 10) = '2021/06/30' OR substr(source_file, 1, 13) IN ('2021/06/29/23', '2021/07/01/00')) AND presto_ts BETWEEN '2021-06-30' AND '2021-06-30 24:00:00' AND event_type = 'wall-impression' AND event_time IS NOT NULL) GROUP BY ALL)
+SELECT y.brand, y.wall_id, y.wallgroup_id, y.campaign_id, previous_time, previous, current_time, current
+FROM y JOIN t ON y.brand = t.brand AND y.wall_id = t.wall_id AND y.wallgroup_id = t.wallgroup_id AND y.campaign_id = t.campaign_id
