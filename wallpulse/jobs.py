@@ -341,7 +341,11 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Bad lines with file, line number and reason, written to a quarantine collection."""
+    """Bad lines with file, line number and reason, written to a quarantine collection.
+
+    The whole feed is decoded on each run; ``ingest_feed_lines`` keeps the
+    same lines aside incrementally.
+    """
     bad = feed.quarantine_lines(_lines(spark, root))
     store = collection_store(spark, root)
     store.replace(QUARANTINE, bad)
@@ -349,24 +353,22 @@ def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Decode the whole feed into an event table partitioned by arrival day.
+    """Decode the feed into an event table partitioned by arrival day, file by file, once.
 
-    Bad lines go to the quarantine collection; the event table replaces only
-    the arrival days present, so a rerun leaves the same rows.
+    Each run decodes only the files not ingested before and appends, in one
+    commit, their events, their bad lines and a marker per file to the
+    ``ingested_lines`` collection; a run that dies before its commit leaves
+    nothing behind, and the next run takes the same files again.  The event
+    table and the quarantine are views of that collection.
     """
     lines = _lines(spark, root)
-    decoded = feed.with_folder(feed.decode_feed(lines))
-    decoded = decoded.persist()
-    try:
-        store = collection_store(spark, root)
-        store.replace(QUARANTINE, decoded.where(F.col("decode_status") == "bad").select(
-            *feed.LINE_COLUMNS, F.col("decode_reason").alias("reason")))
-        events = decoded.where(F.col("decode_status") == "event").select(*feed.DECODED_COLUMNS, "folder")
-        table = events.withColumn("arrival_day", F.try_to_timestamp(F.substring("folder", 1, 10), F.lit("yyyy/MM/dd")).cast("date"))
-        store.replace_partitions("ingested_events", table, "arrival_day")
-    finally:
-        decoded.unpersist()
-    return store.read("ingested_events").select(*feed.DECODED_COLUMNS, "folder")
+    store = collection_store(spark, root)
+    name = "ingested_lines"
+    if store.exists(name):
+        done = store.read(name).where(F.col("kind") == "file").select("source_file")
+        lines = lines.join(done, "source_file", "left_anti")
+    store.append_partitions(name, feed.ingest_records(lines), "arrival_day")
+    return feed.ingested_events(store.read(name))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
