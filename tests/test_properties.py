@@ -100,3 +100,19 @@ def test_all_pairs_is_the_full_product(spark, blocks):
     got = Counter(tuple(r) for r in all_pairs(left, right, blocks).select("a", "s", "b", "t").collect())
     want = Counter((a, s, b, t) for a, s in map(tuple, left.collect()) for b, t in map(tuple, right.collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("spread", [1, 4])
+def test_salted_wall_join_equals_plain_left_join(spark, spread):
+    from collections import Counter
+
+    from wallpulse.operators.joins import match_by_wall
+
+    # One hot wall with many groups on both sides, a wall without partners and a NULL wall.
+    clicks = spark.createDataFrame(
+        [("hot", i) for i in range(6)] + [("cold", 0), (None, 1)], "wall_id string, c int"
+    )
+    imps = spark.createDataFrame([("hot", j) for j in range(5)] + [(None, 9)], "imp_wall_id string, i int")
+    got = Counter(tuple(r) for r in match_by_wall(clicks, imps, spread=spread).select("wall_id", "c", "imp_wall_id", "i").collect())
+    want = Counter(tuple(r) for r in clicks.join(imps, clicks.wall_id == imps.imp_wall_id, "left").select("wall_id", "c", "imp_wall_id", "i").collect())
+    assert got == want
