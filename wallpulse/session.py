@@ -21,8 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``).  Only when neither is set, as in a
-    local test session, a fresh folder is created and registered.
+    ``SparkContext.setCheckpointDir``).  Only when neither is set and the
+    session runs in local mode, as in a test, a fresh folder is created and
+    registered; on a cluster a machine-local folder would not be shared, so
+    the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -31,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3) for the job outputs")
     local = tempfile.mkdtemp(prefix="wallpulse-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
