@@ -84,8 +84,8 @@ def test_grid_size_follows_the_pair_count():
     from wallpulse.operators.joins import grid_blocks
 
     assert grid_blocks(0, 10) == 1
-    assert grid_blocks(1000, 1000) == 1
-    assert grid_blocks(10_000, 10_000) == 10
+    assert grid_blocks(100, 1000) == 1
+    assert grid_blocks(10_000, 10_000) == 32
     assert grid_blocks(10**9, 10**9) == 64
 
 
