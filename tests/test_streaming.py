@@ -1,4 +1,4 @@
-"""Streaming semantics: watermarks, output modes, restart, and the batch replay of a stream."""
+"""Streaming semantics: the late-row rule, final windows, restart, polling, and the batch replay of a stream."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ import os
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.lakes import event, write_files
 from wallpulse.plans import replay
+from wallpulse.sinks.store import CollectionStore
 from wallpulse.sources.lake import stream_events
 from wallpulse.streaming import jobs as streams
 
 D = dt.datetime(2021, 6, 30, 10, 0, 0)
+WINDOW_KEY = ["brand", "wall_id", "wallgroup_id", "campaign_id", "window_start"]
+COLS = ["window_start", "brand", "wall_id", "wallgroup_id", "campaign_id", "impressions"]
 
 
 def at(minutes: int, seconds: int = 0) -> dt.datetime:
@@ -31,79 +32,54 @@ def four_files():
     ]
 
 
-def _run_to_parquet(spark, lake, out, ckpt, size, watermark, mode="append"):
-    events = stream_events(spark, lake, max_files_per_trigger=1)
-    counts = streams.on_time_counts(events, size, watermark=watermark, mode=mode)
-    q = (
-        counts.writeStream.outputMode(mode)
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
+def _run(spark, lake, folder, size, delay):
+    """Two-minute (or ``size``) window counts kept in a collection, one file per micro-batch."""
+    store = CollectionStore(spark, os.path.join(folder, "store"))
+    counts = streams.window_counts(stream_events(spark, lake, max_files_per_trigger=1), size, watermark=delay)
+    q = streams.upsert_stream(counts, store, "w", WINDOW_KEY, os.path.join(folder, "ckpt"), late_after=delay)
+    streams.run_to_end(q)
+    return store
 
 
-def _windows(spark, out):
-    rows = spark.read.parquet(out).select(F.date_format("window_start", "HH:mm").alias("w"), "impressions").collect()
-    return sorted((r.w, r.impressions) for r in rows)
+def _short(df):
+    return sorted((r.window_start.strftime("%H:%M"), r.impressions) for r in df.collect())
 
 
-def test_append_zero_delay_emits_only_final_windows(spark, scratch_dir):
+def test_final_windows_with_zero_delay(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, four_files())
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "0 seconds")
-    assert _windows(spark, out) == [("10:00", 2), ("10:04", 1)]
+    store = _run(spark, lake, scratch_dir, "2 minutes", "0 seconds")
+    assert _short(streams.final_windows(store, "w")) == [("10:00", 2), ("10:04", 1)]
+    # Every window kept so far, including the one the watermark has not closed.
+    assert _short(store.read("w")) == [("10:00", 2), ("10:04", 1), ("10:06", 1)]
 
 
-def test_append_twenty_second_delay(spark, scratch_dir):
+def test_final_windows_with_twenty_second_delay(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, four_files())
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "20 seconds")
-    assert _windows(spark, out) == [("10:00", 2)]
+    store = _run(spark, lake, scratch_dir, "2 minutes", "20 seconds")
+    assert _short(streams.final_windows(store, "w")) == [("10:00", 2)]
 
 
 def test_restart_on_same_checkpoint_adds_nothing(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, four_files())
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "0 seconds")
-    first = _windows(spark, out)
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "0 seconds")
-    assert _windows(spark, out) == first
+    first = _short(streams.final_windows(_run(spark, lake, scratch_dir, "2 minutes", "0 seconds"), "w"))
+    again = _short(streams.final_windows(_run(spark, lake, scratch_dir, "2 minutes", "0 seconds"), "w"))
+    assert again == first
 
 
 def test_stop_and_resume_matches_uninterrupted_run(spark, scratch_dir):
     files = four_files()
-    whole_lake, part_lake = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "part")
-    write_files(whole_lake, files)
-    _run_to_parquet(spark, whole_lake, os.path.join(scratch_dir, "o1"), os.path.join(scratch_dir, "c1"), "2 minutes", "0 seconds")
+    whole, part = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "part")
+    write_files(whole, files)
+    expected = _short(streams.final_windows(_run(spark, whole, os.path.join(scratch_dir, "a"), "2 minutes", "0 seconds"), "w"))
     # Stop after the second file, then restart once the other files have landed.
-    write_files(part_lake, files[:2])
-    out, ckpt = os.path.join(scratch_dir, "o2"), os.path.join(scratch_dir, "c2")
-    _run_to_parquet(spark, part_lake, out, ckpt, "2 minutes", "0 seconds")
-    write_files(part_lake, files[2:], start_index=2)
-    _run_to_parquet(spark, part_lake, out, ckpt, "2 minutes", "0 seconds")
-    assert _windows(spark, out) == _windows(spark, os.path.join(scratch_dir, "o1"))
-
-
-def test_update_mode_upsert_keeps_one_document_per_key(spark, scratch_dir):
-    from wallpulse.sinks.store import CollectionStore
-
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, four_files())
-    store = CollectionStore(spark, os.path.join(scratch_dir, "store"))
-    events = stream_events(spark, lake, max_files_per_trigger=1)
-    counts = streams.window_counts(events, "2 minutes", watermark="0 seconds")
-    key = ["brand", "wall_id", "wallgroup_id", "campaign_id", "window_start"]
-    q = streams.upsert_stream(counts, store, "w", key, os.path.join(scratch_dir, "ckpt"), mode="update")
-    streams.run_to_end(q)
-    got = sorted((r.window_start.strftime("%H:%M"), r.impressions) for r in store.read("w").collect())
-    assert got == [("10:00", 2), ("10:04", 1), ("10:06", 1)]
+    write_files(part, files[:2])
+    _run(spark, part, os.path.join(scratch_dir, "b"), "2 minutes", "0 seconds")
+    write_files(part, files[2:], start_index=2)
+    store = _run(spark, part, os.path.join(scratch_dir, "b"), "2 minutes", "0 seconds")
+    assert _short(streams.final_windows(store, "w")) == expected
 
 
 def _random_files(seed: int, n_files: int = 10):
@@ -125,57 +101,35 @@ def _random_files(seed: int, n_files: int = 10):
     return files
 
 
-def test_replay_equals_live_stream_with_one_file_per_batch(spark, scratch_dir):
-    files = _random_files(7)
+def _compare(spark, seed, n_files, size, delay_text, delay_s, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, files)
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "0 seconds")
-    live = spark.read.parquet(out).select("window_start", "brand", "wall_id", "wallgroup_id", "campaign_id", "impressions")
+    write_files(lake, _random_files(seed, n_files))
+    store = _run(spark, lake, scratch_dir, size, delay_text)
     table = spark.read.parquet(lake)
-    batch = replay.final_window_counts(table, "2 minutes", 0).select(*live.columns)
-    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, batch.collect()))
+    kept = replay.kept_window_counts(table, size, delay_s).select(*COLS)
+    final = replay.final_window_counts(table, size, delay_s).select(*COLS)
+    assert Counter(map(tuple, store.read("w").select(*COLS).collect())) == Counter(map(tuple, kept.collect()))
+    assert Counter(map(tuple, streams.final_windows(store, "w").select(*COLS).collect())) == Counter(map(tuple, final.collect()))
 
 
-def test_append_stream_with_delay_equals_the_replay(spark, scratch_dir):
-    files = _random_files(11, 14)
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, files)
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_to_parquet(spark, lake, out, ckpt, "2 minutes", "20 seconds")
-    table = spark.read.parquet(lake)
-    live = spark.read.parquet(out).select("window_start", "brand", "wall_id", "wallgroup_id", "campaign_id", "impressions")
-    batch = replay.final_window_counts(table, "2 minutes", 20).select(*live.columns)
-    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, batch.collect()))
+def test_live_stream_equals_replay_zero_delay(spark, scratch_dir):
+    _compare(spark, 7, 10, "2 minutes", "0 seconds", 0, scratch_dir)
 
 
-def test_on_time_counts_in_update_mode_equal_the_replay(spark, scratch_dir):
-    from wallpulse.sinks.store import CollectionStore
+def test_live_stream_equals_replay_with_delay_and_null_keys(spark, scratch_dir):
+    _compare(spark, 11, 14, "2 minutes", "20 seconds", 20, scratch_dir)
 
-    files = _random_files(11, 14)
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, files)
-    store = CollectionStore(spark, os.path.join(scratch_dir, "store"))
-    events = stream_events(spark, lake, max_files_per_trigger=1)
-    counts = streams.on_time_counts(events, "2 minutes", watermark="20 seconds")
-    key = ["brand", "wall_id", "wallgroup_id", "campaign_id", "window_start"]
-    q = streams.upsert_stream(counts, store, "w", key, os.path.join(scratch_dir, "ckpt"), mode="update")
-    streams.run_to_end(q)
-    cols = ["window_start", "brand", "wall_id", "wallgroup_id", "campaign_id", "impressions"]
-    live = store.read("w").select(*cols)
-    batch = replay.kept_window_counts(spark.read.parquet(lake), "2 minutes", 20).select(*cols)
-    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, batch.collect()))
 
+def test_live_stream_equals_replay_long_windows(spark, scratch_dir):
+    _compare(spark, 5, 16, "10 minutes", "0 seconds", 0, scratch_dir)
 
-def test_polling_stream_picks_up_files_as_they_land(spark, scratch_dir):
-    from wallpulse.sinks.store import CollectionStore
 
+def test_polling_stream_picks_up_files_as_they_land(spark, scratch_dir):
     files = four_files()
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, files[:2])
     store = CollectionStore(spark, os.path.join(scratch_dir, "store"))
-    events = stream_events(spark, lake)
-    counts = streams.running_counts(events)
+    counts = streams.running_counts(stream_events(spark, lake))
     key = ["brand", "wall_id", "wallgroup_id", "campaign_id"]
     q = streams.upsert_stream(counts, store, "running", key, os.path.join(scratch_dir, "ckpt"), once=False, poll="1 second")
     try:

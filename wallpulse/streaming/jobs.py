@@ -11,7 +11,8 @@ Triggers: ``once=True`` processes the files present and stops
 (``availableNow``); otherwise the folder is polled every ``poll`` (10 s).
 
 Event-time state is bounded by watermarks where the report allows dropping
-late rows.  Reports that must not drop anything (running counts, CTR per
+late rows; the late-row rule itself is applied exactly in the sink (see
+``upsert_stream``).  Reports that must not drop anything (running counts, CTR per
 day, per-instant daily counts) keep their state for as long as the stream
 runs; the state lives in the checkpoint (RocksDB where configured), not in
 memory.
@@ -21,13 +22,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wallpulse.functions.decode import STATUS_BAD, STATUS_EVENT, decode_lines
 from wallpulse.operators.filters import of_type, with_event_time
@@ -45,7 +42,9 @@ def instant_counts(events: DataFrame, size: str, watermark: str | None = "0 seco
 
     The window bounds state under a watermark; grouping by the instant's
     epoch milliseconds (not the event-time column itself, which a
-    watermarked stream allows only once) keeps the instant.
+    watermarked stream allows only once) keeps the instant.  The window end
+    and the greatest event time ride along (``_window_end``, ``_max_ms``)
+    for the sink's late-row rule (see ``upsert_stream``).
     """
     rows = with_event_time(of_type(events, WALL_IMPRESSION))
     if watermark is not None:
@@ -54,90 +53,36 @@ def instant_counts(events: DataFrame, size: str, watermark: str | None = "0 seco
         F.count(F.lit(1)).alias("impressions")
     )
     return agg.select(
-        *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), F.timestamp_millis("_ms").alias("event_time"), "impressions"
+        *KEY,
+        F.lit(WALL_IMPRESSION).alias("event_type"),
+        F.timestamp_millis("_ms").alias("event_time"),
+        "impressions",
+        F.col("window.end").alias("_window_end"),
+        F.col("_ms").alias("_max_ms"),
     )
 
 
 def window_counts(events: DataFrame, size: str, watermark: str | None = "0 seconds") -> DataFrame:
-    """Wall impressions per tumbling window and KEY, with window bounds."""
+    """Wall impressions per tumbling window and KEY, with window bounds.
+
+    ``_window_end`` and ``_max_ms`` (the window's greatest event time) ride
+    along for the sink's late-row rule (see ``upsert_stream``).
+    """
     rows = with_event_time(of_type(events, WALL_IMPRESSION))
     if watermark is not None:
         rows = rows.withWatermark("event_time", watermark)
-    agg = rows.groupBy(tumble("event_time", size).alias("window"), *KEY).agg(F.count(F.lit(1)).alias("impressions"))
-    out = window_bounds(agg)
-    return out.select("window_start", "window_end", *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "impressions")
-
-
-_KEY_SCHEMA = ", ".join(f"{k} string" for k in KEY)
-
-
-def _on_time(final_only: bool, names: list[str]):
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Count one (KEY, window[, instant]) group, dropping rows that arrive after the window closed.
-
-        The group's window end is the last grouping value.  Rows are late when
-        that end is at or before the watermark of the batch.  The state
-        expires once the watermark reaches the end: in append mode that is
-        when the final count is emitted; in update mode every change is
-        emitted as it happens.
-        """
-        end_ms = int(key[-1])
-        if state.hasTimedOut:
-            total = int(state.get[0])
-            state.remove()
-            if final_only:
-                yield pd.DataFrame([(*key, total)], columns=names)
-            return
-        arrived = int(sum(len(b) for b in batches))
-        if end_ms <= state.getCurrentWatermarkMs() or arrived == 0:
-            return
-        total = (int(state.get[0]) if state.exists else 0) + arrived
-        state.update((total,))
-        state.setTimeoutTimestamp(end_ms - 1)
-        if not final_only:
-            yield pd.DataFrame([(*key, total)], columns=names)
-
-    return count
-
-
-def on_time_counts(
-    events: DataFrame, size: str, watermark: str = "0 seconds", by_instant: bool = False, mode: str = "update"
-) -> DataFrame:
-    """Wall impressions per KEY and window (or exact instant), late rows dropped strictly.
-
-    Spark's watermark only promises not to drop on-time rows; a row older
-    than the watermark may still be aggregated once its window's state was
-    evicted (observed with NULL key values), which would restart a finished
-    window at a partial count.  This counter makes the rule exact: a row
-    whose window ends at or before the batch's watermark is dropped.  In
-    ``append`` mode each window is emitted once, when final; in ``update``
-    mode every change is emitted while the window is open.
-    """
-    rows = with_event_time(of_type(events, WALL_IMPRESSION)).withWatermark("event_time", watermark)
-    w = tumble("event_time", size)
-    grouping = [*KEY]
-    rows = rows.withColumn("_start_ms", F.unix_millis(w.start))
-    grouping.append("_start_ms")
-    if by_instant:
-        rows = rows.withColumn("_ms", F.unix_millis("event_time"))
-        grouping.append("_ms")
-    rows = rows.withColumn("_end_ms", F.unix_millis(w.end))
-    grouping.append("_end_ms")
-    extra = ", _ms long" if by_instant else ""
-    out_schema = f"{_KEY_SCHEMA}, _start_ms long{extra}, _end_ms long, impressions long"
-    counted = rows.select(*grouping, "event_time").groupBy(*grouping).applyInPandasWithState(
-        _on_time(mode == "append", [*grouping, "impressions"]), out_schema, "n long", mode, GroupStateTimeout.EventTimeTimeout
+    agg = rows.groupBy(tumble("event_time", size).alias("window"), *KEY).agg(
+        F.count(F.lit(1)).alias("impressions"), F.max(F.unix_millis("event_time")).alias("_max_ms")
     )
-    if by_instant:
-        return counted.select(
-            *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), F.timestamp_millis("_ms").alias("event_time"), "impressions"
-        )
-    return counted.select(
-        F.timestamp_millis("_start_ms").alias("window_start"),
-        F.timestamp_millis("_end_ms").alias("window_end"),
+    out = window_bounds(agg)
+    return out.select(
+        "window_start",
+        "window_end",
         *KEY,
         F.lit(WALL_IMPRESSION).alias("event_type"),
         "impressions",
+        F.col("window_end").alias("_window_end"),
+        "_max_ms",
     )
 
 
@@ -165,6 +110,15 @@ def _start(df: DataFrame, mode: str, checkpoint: str, handler: Callable[[DataFra
     return writer.start()
 
 
+_RULE_COLUMNS = ("_window_end", "_max_ms")
+
+
+def _delay_ms(delay: str) -> int:
+    amount, unit = delay.split()
+    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(float(amount) * scale[unit.rstrip("s")])
+
+
 def upsert_stream(
     df: DataFrame,
     store: CollectionStore,
@@ -174,20 +128,63 @@ def upsert_stream(
     mode: str = "update",
     once: bool = True,
     poll: str = POLL,
+    late_after: str | None = None,
 ) -> StreamingQuery:
     """Keep ``collection`` current: each micro-batch upserts its rows by result key.
 
-    In ``update`` mode a batch carries the changed aggregates; in ``append``
-    mode the final ones.  Either way a document's id is a digest of ``key``,
-    so a key never has two documents and a replayed batch id is skipped.
+    A document's id is a digest of ``key``, so a key never has two documents,
+    and a batch id already committed is skipped.
+
+    With ``late_after`` (the watermark delay of a windowed count) the sink
+    applies the late-row rule exactly: the watermark of a batch is the
+    greatest event time of all earlier batches less the delay, kept with the
+    collection's commits, and a window that ended at or before it is not
+    written.  Spark's watermark only promises to keep on-time rows; a late
+    row can still reach a window's state (and, after the state was evicted,
+    restart it at a partial count), so without this rule a finished count
+    could be overwritten.
     """
+    delay = _delay_ms(late_after) if late_after is not None else None
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(collection, keyed_documents(batch, key), batch=batch_id)
+        last = store.last_batch(collection)
+        if last is not None and last >= batch_id:
+            return
+        if delay is None or "_window_end" not in batch.columns:
+            rows = batch.drop(*[c for c in _RULE_COLUMNS if c in batch.columns])
+            store.upsert(collection, keyed_documents(rows, key), batch=batch_id)
+            return
+        seen = store.meta(collection).get("max_event_ms")
+        batch = batch.persist()
+        try:
+            newest = batch.agg(F.max("_max_ms")).first()[0]
+            kept = batch
+            if seen is not None:
+                kept = batch.where(F.unix_millis("_window_end") > F.lit(seen - delay))
+            known = [v for v in (seen, newest) if v is not None]
+            highest = max(known) if known else None
+            docs = keyed_documents(kept.drop(*_RULE_COLUMNS), key)
+            store.upsert(collection, docs, batch=batch_id, meta={"max_event_ms": highest, "delay_ms": delay})
+        finally:
+            batch.unpersist()
 
     return _start(df, mode, checkpoint, handler, once, poll)
 
 
+def final_windows(store: CollectionStore, collection: str) -> DataFrame:
+    """The windows of a collection kept by ``upsert_stream`` that the watermark has closed.
+
+    This is what an append-mode stream has emitted: each window once, with
+    its final count, and never a window the watermark has not passed.
+    """
+    meta = store.meta(collection)
+    docs = store.read(collection)
+    if meta.get("max_event_ms") is None:
+        return docs.where(F.lit(False))
+    closed = meta["max_event_ms"] - meta.get("delay_ms", 0)
+    return docs.where(F.unix_millis("window_end") <= F.lit(closed))
+
+
 def scan_stream(lines: DataFrame, store: CollectionStore, collection: str, checkpoint: str, once: bool = True, poll: str = POLL) -> StreamingQuery:
     """Copy every line of every new file into ``collection`` exactly once."""
 
