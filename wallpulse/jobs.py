@@ -37,7 +37,6 @@ ENGAGEMENT_YESTERDAY = "engagement_rateYesterday"
 ENGAGEMENT_TODAY = "engagement_rateToday"
 WALL_CHANGE = "wall_impressions2930Select%"
 PRODUCT_CHANGE = "product_ctr2930SelectFINAL"
-QUARANTINE = "quarantined_lines"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -341,15 +340,23 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Bad lines with file, line number and reason, written to a quarantine collection.
+    """Bad lines with file, line number and reason, kept aside by the incremental ingest.
 
-    The whole feed is decoded on each run; ``ingest_feed_lines`` keeps the
-    same lines aside incrementally.
+    Runs the same ingest step as ``ingest_feed_lines`` (new files only) and
+    returns the quarantine view of what is stored.
     """
-    bad = feed.quarantine_lines(_lines(spark, root))
+    return feed.ingested_quarantine(_ingest(spark, root))
+
+
+def _ingest(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
     store = collection_store(spark, root)
-    store.replace(QUARANTINE, bad)
-    return store.read(QUARANTINE)
+    name = "ingested_lines"
+    if store.exists(name):
+        done = store.read(name).where(F.col("kind") == "file").select("source_file")
+        lines = lines.join(done, "source_file", "left_anti")
+    store.append_partitions(name, feed.ingest_records(lines), "arrival_day")
+    return store.read(name)
 
 
 def ingest_feed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -361,14 +368,7 @@ def ingest_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     nothing behind, and the next run takes the same files again.  The event
     table and the quarantine are views of that collection.
     """
-    lines = _lines(spark, root)
-    store = collection_store(spark, root)
-    name = "ingested_lines"
-    if store.exists(name):
-        done = store.read(name).where(F.col("kind") == "file").select("source_file")
-        lines = lines.join(done, "source_file", "left_anti")
-    store.append_partitions(name, feed.ingest_records(lines), "arrival_day")
-    return feed.ingested_events(store.read(name))
+    return feed.ingested_events(_ingest(spark, root))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
