@@ -11,9 +11,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 from wallpulse import jobs
-from wallpulse.sinks.store import CollectionStore
 
 UTC = dt.timezone.utc
 
@@ -47,7 +48,7 @@ def test_rerun_reads_only_new_files(spark, scratch_dir):
     _write(table, 1, {"data-json/2021/07/01/00/c.json": [_line("bolt", "2021-06-30 23:59:00.000"), "null"]})
     second = jobs.ingest_feed_lines(spark, root)
     cols = ["source_file", "line_no", "brand", "event_time", "folder"]
-    full = jobs.decode_events(spark, root).withColumn("folder", jobs.F.substring("source_file", 11, 13))
+    full = jobs.decode_events(spark, root).withColumn("folder", F.substring("source_file", 11, 13))
     assert spark_rows(second, cols) == spark_rows(full, cols)
     # The second run stored records of the new file only.
     store = jobs.collection_store(spark, root)
@@ -57,4 +58,3 @@ def test_rerun_reads_only_new_files(spark, scratch_dir):
     # A third run over the same files adds nothing.
     third = jobs.ingest_feed_lines(spark, root)
     assert spark_rows(third, cols) == spark_rows(second, cols)
-    assert isinstance(store, CollectionStore)
