@@ -46,3 +46,26 @@ def test_partition_replace_keeps_other_days(spark, scratch_dir):
     store.replace_partitions("t", second.drop("d"), "day")
     got = sorted((str(r.day), r.n) for r in store.read("t").collect())
     assert got == [("2021-06-01", 1), ("2021-06-02", 20)]
+
+
+def test_a_writer_that_loses_the_race_commits_on_top(spark, scratch_dir):
+    store = CollectionStore(spark, os.path.join(scratch_dir, "s"))
+    store.upsert("c", _docs(spark, [("a", 1)]))
+    # Another writer commits version 1 while this one is writing its data.
+    other = CollectionStore(spark, os.path.join(scratch_dir, "s"))
+    original = store._commits
+    calls = {"n": 0}
+
+    def racing(name):
+        calls["n"] += 1
+        seen = original(name)
+        if calls["n"] == 2:
+            # The other writer commits right after this one looked at the head.
+            other.upsert("c", _docs(spark, [("b", 2)]))
+        return seen
+
+    store._commits = racing
+    store.upsert("c", _docs(spark, [("a", 3)]))
+    store._commits = original
+    assert _state(store, "c") == [("a", 3), ("b", 2)]
+    assert store.latest("c")["version"] == 2
