@@ -69,3 +69,25 @@ def test_a_writer_that_loses_the_race_commits_on_top(spark, scratch_dir):
     store._commits = original
     assert _state(store, "c") == [("a", 3), ("b", 2)]
     assert store.latest("c")["version"] == 2
+
+
+def test_impression_merge_twice_gives_the_same_collection(spark, roots):
+    from tests.compare import spark_rows
+    from wallpulse import jobs
+
+    first = jobs.upsert_impression_docs(spark, roots["sf0.001"])
+    cols = first.columns
+    once = spark_rows(first, cols)
+    assert spark_rows(jobs.upsert_impression_docs(spark, roots["sf0.001"]), cols) == once
+
+
+def test_repair_keeps_one_latest_document_per_key(spark, roots):
+    from wallpulse import jobs
+
+    kept = jobs.repair_impression_docs(spark, roots["odd"])
+    key = ["brand", "wall_id", "wallgroup_id", "campaign_id", "window_start"]
+    assert kept.count() == kept.select(*key).distinct().count()
+    docs = spark.read.parquet(f"{roots['odd']}/impression_docs.parquet")
+    latest = docs.groupBy(*key).agg(F.max("written_at").alias("w"))
+    joined = kept.join(latest, [kept[k].eqNullSafe(latest[k]) for k in key])
+    assert joined.where(F.col("written_at") < F.col("w")).count() == 0
