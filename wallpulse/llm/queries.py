@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import packing, token_counts, token_records
+from . import near_duplicates, packing, quality_rules, token_counts, token_records
 from .storage import new_folder
 from .tokenizer import tokenizer_file
 
@@ -33,3 +33,19 @@ def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1,024."""
     return token_counts.token_counts(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024)
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), words=3, percent=85)
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The rule ledger of all documents, with the verdict of the latest policy."""
+    ledger = quality_rules.rule_ledger(table(spark, root, "documents"))
+    base = ~quality_rules.passes(quality_rules.BASE)
+    latest = quality_rules.POLICIES[max(quality_rules.POLICIES)]
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
+        (~base & quality_rules.passes(latest)).alias("kept"), "n_lines", "n_exclamations", "failures",
+    )
