@@ -166,3 +166,21 @@ def near_duplicates(
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+
+
+def deduplicated(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each near-duplicate group, with its own columns; of exactly repeated rows one stays.
+
+    Rows with a NULL id are compared too, but a group keeps one of them only if it has no other id.
+    The lists of ids to drop are written first, so that Spark knows their size when it joins them.
+    """
+    folder = new_folder(docs.sparkSession, "deduplicated")
+    groups = near_duplicates(docs, words, percent, id_col, text_col)
+    copies = written(groups.where(~F.col("kept")).select(F.col(id_col).alias("gone")).distinct(), folder, "copies")
+    ids = docs.groupBy(F.col(id_col).cast("long").alias("again")).agg(F.count("*").alias("n"))
+    repeated = written(ids.where("n > 1").select("again"), folder, "repeated")
+    left = docs.join(copies, docs[id_col].eqNullSafe(copies["gone"]), "left_anti")
+    same = left[id_col].eqNullSafe(repeated["again"])
+    return left.join(repeated, same, "left_anti").unionByName(
+        left.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])
+    )

@@ -125,7 +125,7 @@ class Packer:
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
         arrays = [pa.array(c, pa.int64()) for c in columns[:7]]
         if with_ids:
-            arrays, names = [*arrays, pa.array([x.astype("i8") for x in columns[7]], pa.list_(pa.int64()))], [*names, "ids"]
+            arrays, names = [*arrays, pa.array([x.astype("i4") for x in columns[7]], pa.list_(pa.int32()))], [*names, "ids"]
         self.rows = []
         return pa.RecordBatch.from_arrays(arrays, names)
 
@@ -170,4 +170,4 @@ def pack_documents(
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pack = partial(_pack, path=tokenizer, end_id=end_id, size=size, block=block, query_terms=query_terms, with_ids=with_ids)
-    return rows.mapInArrow(pack, schema + ", ids array<long>" * with_ids)
+    return rows.mapInArrow(pack, schema + ", ids array<int>" * with_ids)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.computed import computed_once
@@ -92,21 +92,30 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def _judged(rows: DataFrame, text_col: str) -> DataFrame:
+    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
+    failures = bits[0]
+    for bit in bits[1:]:
+        failures = failures.bitwiseOR(bit)
+    return measured(rows, text_col).withColumn("failures", failures.cast("long"))
+
+
 def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, the measurements, and ``failures`` with a bit per failed rule.
 
     NULL counts as empty text: no words, no lines, and few_words fails. Every row is judged
     by its own text alone, so repeated rows and NULL ids keep their rows. No shuffle.
     """
-    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("body_text"))
-    return measured(rows, "body_text").drop("body_text").withColumn("failures", failures.cast("long"))
+    return _judged(docs.select(F.col(id_col), F.col(text_col).alias("body_text")), "body_text").drop("body_text")
+
+
+def accepted(docs: DataFrame, policy: int, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that fail none of the policy's rules, with their own columns."""
+    judged = _judged(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("body_text")), "body_text")
+    return judged.where(passes(policy)).select("row.*")
 
 
-def passes(policy: int) -> F.Column:
+def passes(policy: int) -> Column:
     """Whether a ledger row fails none of the policy's rules."""
     return F.col("failures").bitwiseAND(F.lit(policy)) == 0
 

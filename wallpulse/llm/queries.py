@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from . import near_duplicates, packing, quality_rules, token_counts, token_records
+from pyspark.sql import functions as F
+
+from . import (
+    decontamination,
+    near_duplicates,
+    packing,
+    page_text,
+    quality_rules,
+    secrets,
+    token_counts,
+    token_records,
+    toxicity,
+    url_rules,
+)
 from .storage import new_folder
 from .tokenizer import tokenizer_file
 
@@ -49,3 +61,53 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
         (~base & quality_rules.passes(latest)).alias("kept"), "n_lines", "n_exclamations", "failures",
     )
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how much of them it is."""
+    found = decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and random strings in every document, with their places."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in secrets.KINDS])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["a"].cast("string"), s["b"].cast("string"))), ","
+    )
+    count = lambda rank: F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["rank"] < 3)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+#: The site's rules for pages: host, path and action.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The rule that decides on each page's address, and its verdict."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, action string")
+    return url_rules.judge_urls(table(spark, root, "pages"), rules).drop("url")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    scored = toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"), threshold=0.3)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return page_text.extract_text(table(spark, root, "pages"))

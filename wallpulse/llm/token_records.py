@@ -153,7 +153,7 @@ def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = memoryview(content.as_buffer())
             got = [read_frame(data, at)[:2] for at in offsets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in got], pa.int64()), pa.array([x.astype("i8") for _, x in got], pa.list_(pa.int64()))],
+                [pa.array([i for i, _ in got], pa.int64()), pa.array([x.astype("i4") for _, x in got], pa.list_(pa.int32()))],
                 ["doc_id", "ids"],
             )
 
@@ -162,4 +162,4 @@ def read_records(spark: SparkSession, path: str, chosen: DataFrame | None = None
     """Document ids and token ids of the index rows in ``chosen`` (default: all), for reads in any order."""
     chosen = read_index(spark, path) if chosen is None else chosen
     wanted = chosen.groupBy("path").agg(F.collect_list("offset").alias("offsets"))
-    return _files(spark, path).join(wanted, "path").select("content", "offsets").mapInArrow(_picked, "doc_id long, ids array<long>")
+    return _files(spark, path).join(wanted, "path").select("content", "offsets").mapInArrow(_picked, "doc_id long, ids array<int>")
