@@ -2,9 +2,10 @@
 
 A benchmark item is in a document where ten consecutive words of it are. For exact
 containment it is enough to look for one word of each window, so each window is joined on
-its rarest word alone (its anchor); neighbouring windows mostly share it and are looked for
-together. Where a document has an anchor, the position of the anchor in the item tells
-where each of its windows would have to lie, and the words there are compared.
+its rarest word alone (its anchor). Where a document has an anchor, the position of the
+anchor in the window tells where the window would have to lie, and the words there are
+compared. Neighbouring windows mostly share their anchor: the passage that they make up is
+compared first, and single windows count only where it is not there as a whole.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def words_of(text: Column) -> Column:
 
 
 def anchors(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """Per item and anchor: anchor, its position ``q`` in the item, and the starts of its windows."""
+    """Per item, anchor and stretch of words to compare: item, anchor, ``before`` (the words between the
+    stretch's start and the anchor) and ``stretch``; for a single window also the passage it is part of."""
     named = computed_once(
         items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("item_text")),
         item_words=words_of(F.col("item_text")),
@@ -46,8 +48,18 @@ def anchors(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFr
             f"struct(s AS s, array_min(transform(slice(ranks, s + 1, {span}), r -> r.rank)) AS a))"
         )).alias("w"),
     )
-    return windows.groupBy("item", "item_words", "span", F.col("w.a.word").alias("anchor"), F.col("w.a.q").alias("q")).agg(
-        F.collect_list("w.s").alias("starts")
+    passages = windows.groupBy("item", "item_words", "span", F.col("w.a.word").alias("anchor"), F.col("w.a.q").alias("q")).agg(
+        F.min("w.s").alias("first"), F.max("w.s").alias("last")
+    )
+    whole = "slice(item_words, first + 1, last - first + span)"
+    return passages.selectExpr(
+        "item", "anchor", "q - first AS before", f"{whole} AS stretch", "-1 AS whole_before", "CAST(array() AS array<string>) AS whole"
+    ).unionByName(
+        passages.where("last > first")
+        .withColumn("s", F.explode(F.sequence("first", "last")))
+        .selectExpr(
+            "item", "anchor", "q - s AS before", "slice(item_words, s + 1, span) AS stretch", "q - first AS whole_before", f"{whole} AS whole"
+        )
     )
 
 
@@ -65,9 +77,9 @@ def find_passages(
     wanted = anchors(items, window, item_id_col, item_text_col).cache()
     number = wanted.count()
     # A document's end meets this entry, so that documents without passages stay.
-    end = docs.sparkSession.range(1).select(
-        F.lit(None).cast("string").alias("item"), F.expr("CAST(array() AS array<string>)").alias("item_words"), F.lit(0).alias("span"),
-        F.lit("").alias("anchor"), F.lit(-1).alias("q"), F.expr("CAST(array() AS array<int>)").alias("starts"),
+    end = docs.sparkSession.range(1).selectExpr(
+        "CAST(NULL AS string) AS item", "'' AS anchor", "0 AS before", "CAST(array() AS array<string>) AS stretch",
+        "-1 AS whole_before", "CAST(array() AS array<string>) AS whole",
     )
     looked_for = wanted.unionByName(end)
     if number <= MOST_BROADCAST:
@@ -76,26 +88,26 @@ def find_passages(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("doc_text")),
         words=words_of(F.col("doc_text")),
     ).drop("doc_text")
-    same = "forall(sequence(0, span - 1), k -> get(words, p - q + s + k) <=> item_words[s + k])"
+    there = lambda before, words: f"(p >= {before} AND slice(words, greatest(p - {before}, 0) + 1, size({words})) = {words})"
     found = (
         rows.select("id", "text_key", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("p", "anchor"))
         .join(looked_for, "anchor")
-        .select(
-            "id", "text_key", "item", "q", F.when(F.col("q") < 0, F.size("words")).alias("n_words"),
-            F.expr(f"transform(filter(starts, s -> {same}), s -> struct(p - q + s AS a, p - q + s + span AS b))").alias("hits"),
+        .where(f"item IS NULL OR ({there('before', 'stretch')} AND (whole_before < 0 OR NOT {there('whole_before', 'whole')}))")
+        .selectExpr(
+            "id", "text_key", "item", "CASE WHEN item IS NULL THEN p END AS n_words",
+            "CASE WHEN item IS NOT NULL THEN struct(p - before AS a, p - before + size(stretch) AS b) END AS hit",
         )
-        .where("q < 0 OR size(hits) > 0")
     )
     wider = "array_append(slice(m, 1, size(m) - 1), struct(m[size(m) - 1].a AS a, greatest(m[size(m) - 1].b, h.b) AS b))"
     merged = (
-        "aggregate(array_sort(array_distinct(flatten(all_hits))), CAST(array() AS array<struct<a:int,b:int>>), "
+        "aggregate(array_sort(hits), CAST(array() AS array<struct<a:int,b:int>>), "
         f"(m, h) -> CASE WHEN size(m) > 0 AND m[size(m) - 1].b >= h.a THEN {wider} ELSE array_append(m, h) END)"
     )
     whole = found.groupBy("id", "text_key").agg(
         F.max("n_words").cast("long").alias("n_words"),
-        F.collect_list(F.when(F.size("hits") > 0, F.col("hits"))).alias("all_hits"),
+        F.collect_set("hit").alias("hits"),
         F.array_sort(F.collect_set("item")).alias("items"),
-        F.count_if(F.col("q") < 0).cast("int").alias("copies"),
+        F.count("n_words").cast("int").alias("copies"),
     )
     spans = computed_once(whole, spans=F.expr(merged))
     return spans.select(
