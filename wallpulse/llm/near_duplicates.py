@@ -134,7 +134,9 @@ def near_duplicates(
         "sketches",
     )
     nodes = written(
-        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("keys").alias("keys")),
+        sketches.where("n_shingles > 0")
+        .groupBy("node")
+        .agg(F.min("id").alias("own_id"), F.min("row_key").alias("row_key"), F.first("keys").alias("keys")),
         folder,
         "nodes",
     )
@@ -159,9 +161,11 @@ def near_duplicates(
 
     links = dealt.groupBy("component", "i", "j").applyInArrow(confirm, "a long, b long")
     groups = components(links, folder, "groups")
-    labelled = sketches.drop("keys", "row_key").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = labelled.where("n_shingles > 0").groupBy("group").agg(F.min("id").alias("least_id"))
-    return labelled.join(least, "group", "left").select(
+    grouped = nodes.select("node", "own_id").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    # Written first, so that a group or text with very many rows can be split in the joins.
+    least = written(grouped.groupBy("group").agg(F.min("own_id").alias("least_id")), folder, "least")
+    labels = written(grouped.join(least, "group").select("node", "least_id"), folder, "labels")
+    return sketches.select("id", "n_shingles", "node").join(labels, "node", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"),

@@ -136,7 +136,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     """
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
     part = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
-    piece = F.regexp_extract("path", r"-c(\d+)[^/]*$", 1).cast("long")
+    piece = F.regexp_extract("path", r"-c(\d+)\.[^/.]*$", 1).cast("long")
     earlier = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
     files = (
         index.groupBy("path")

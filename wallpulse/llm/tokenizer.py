@@ -17,8 +17,9 @@ from collections.abc import Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Letters of the Latin blocks; all of them are letters to every tokenizer pattern.
-LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Letters of the Latin blocks; all of them are letters to every tokenizer pattern. The dotted
+#: capital I is left out, as its lower case ends in a mark that is none.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 
 #: Pieces from the start of a text to its end: a word with at most one space before
 #: it, closing punctuation, a single line break, or anything else up to the next
