@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Letters of the Latin blocks; all of them are letters to every tokenizer pattern. The dotted
@@ -91,7 +91,7 @@ class Encoder:
             self.known = {}
             new = list(set(pieces))
         for piece, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(got.ids, dtype="<u4").tobytes()
+            self.known[piece] = array("I", got.ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for no text."""
