@@ -11,6 +11,12 @@ from wallpulse.functions.decode import decode_lines
 
 CASES = [
     ('{"BRAND":12,"x":1}', "event", "12"),
+    ('{"BRAND":12.50}', "event", "12.50"),
+    ('{"BRAND":1e3}', "event", "1e3"),
+    ('{"BRAND":100.0}', "event", "100.0"),
+    ('{"BRAND":"a"} {"BRAND":"b"}', "bad", None),
+    ('{"BRAND":"a"} x }', "bad", None),
+    ('{"BRAND":"a } \\" {","x":{"y":{"z":1}}}', "event", 'a } " {'),
     ('{"brand":"a"}', "event", None),
     ('{"BRAND":{"a":1}}', "bad", None),
     ('{BRAND:"a"}', "event", "a"),

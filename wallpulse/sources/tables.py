@@ -23,3 +23,17 @@ def feed_lines(spark: SparkSession, root: str) -> DataFrame:
 def impression_docs(spark: SparkSession, root: str) -> DataFrame:
     """The stored 20-minute wall impression documents."""
     return read_table(spark, root, "impression_docs")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 64) -> DataFrame:
+    """The rows of a table's files as a stream, so that a later run reads only files added since.
+
+    A table stored as a single file is picked out of the data root by its name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory()
+    reader = spark.readStream.schema(read_table(spark, root, name).schema).option("maxFilesPerTrigger", str(files_per_batch))
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

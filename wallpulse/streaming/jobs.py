@@ -186,10 +186,12 @@ def final_windows(store: CollectionStore, collection: str) -> DataFrame:
 
 
 def scan_stream(lines: DataFrame, store: CollectionStore, collection: str, checkpoint: str, once: bool = True, poll: str = POLL) -> StreamingQuery:
-    """Copy every line of every new file into ``collection`` exactly once."""
+    """Copy every line of every new file into ``collection`` exactly once; equal lines each stay."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(collection, keyed_documents(batch.select(*LINE_COLUMNS), ["source_file", "line_no"]), batch=batch_id)
+        counted = batch.groupBy(*LINE_COLUMNS).agg(F.count("*").cast("int").alias("n"))
+        copies = counted.select(*LINE_COLUMNS, F.explode(F.sequence(F.lit(1), "n")).alias("copy"), F.lit(batch_id).alias("batch"))
+        store.upsert(collection, keyed_documents(copies, [*LINE_COLUMNS, "copy", "batch"]), batch=batch_id)
 
     return _start(lines, "append", checkpoint, handler, once, poll)
 

@@ -1,24 +1,20 @@
-"""Streaming jobs run live over the lakes built from the tables.
+"""Streaming jobs over the tables of a data root.
 
-Each runs the library's Structured Streaming query with a run-once trigger
-and a checkpoint, then returns the collection it keeps.  Rerunning on the
-same checkpoint reads no file twice and leaves the collection unchanged.
+Each runs a Structured Streaming query with a run-once trigger and a checkpoint over the
+table's own files, then returns the collection it keeps. A later run reads the files that
+were added since, and no file twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from _checks.streaming.lake import event_lake, feed_lake, lake_source_file
 from wallpulse.schema import KEY
 from wallpulse.session import job_dir, use_utc
 from wallpulse.sinks.store import CollectionStore
-from wallpulse.sources.lake import stream_events, stream_lines
+from wallpulse.sources.tables import stream_table
 from wallpulse.streaming import jobs as streams
 
-FILES_PER_BATCH = 64
-FEED_FILES_PER_BATCH = 2048
-
 
 def _store(spark: SparkSession, root: str) -> CollectionStore:
     return CollectionStore(spark, job_dir(spark, "stream_collections", root))
@@ -29,8 +25,9 @@ def _run(query) -> None:
 
 
 def wall_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Wall impressions per key and exact instant, kept in day windows."""
     use_utc(spark)
-    events = stream_events(spark, event_lake(spark, root), max_files_per_trigger=FILES_PER_BATCH)
+    events = stream_table(spark, root, "wall_events")
     counts = streams.instant_counts(events, "1 day", watermark=None)
     store = _store(spark, root)
     ckpt = job_dir(spark, "checkpoints/wall_stream_daily", root)
@@ -39,8 +36,9 @@ def wall_stream_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Wall impressions per key so far."""
     use_utc(spark)
-    events = stream_events(spark, event_lake(spark, root), max_files_per_trigger=FILES_PER_BATCH)
+    events = stream_table(spark, root, "wall_events")
     counts = streams.running_counts(events)
     store = _store(spark, root)
     ckpt = job_dir(spark, "checkpoints/stream_running_counts", root)
@@ -49,8 +47,9 @@ def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Product clicks, impressions and their ratio per key and day."""
     use_utc(spark)
-    events = stream_events(spark, event_lake(spark, root), max_files_per_trigger=FILES_PER_BATCH)
+    events = stream_table(spark, root, "wall_events")
     rates = streams.rate_counts(events, "1 day")
     store = _store(spark, root)
     ckpt = job_dir(spark, "checkpoints/stream_rate", root)
@@ -59,8 +58,9 @@ def stream_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reprocess_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Wall impressions per key and 20 minutes, corrected by files that arrive late."""
     use_utc(spark)
-    events = stream_events(spark, event_lake(spark, root), max_files_per_trigger=FILES_PER_BATCH)
+    events = stream_table(spark, root, "wall_events")
     counts = streams.window_counts(events, "20 minutes", watermark=None)
     counts = counts.select(*KEY, "window_start", "window_end", "impressions")
     store = _store(spark, root)
@@ -70,9 +70,9 @@ def reprocess_late_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_scan_once(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the feed, each read once."""
     use_utc(spark)
-    lake = feed_lake(spark, root)
-    lines = lake_source_file(stream_lines(spark, f"{lake}/data-json", max_files_per_trigger=FEED_FILES_PER_BATCH), lake)
+    lines = stream_table(spark, root, "feed_lines")
     store = _store(spark, root)
     ckpt = job_dir(spark, "checkpoints/stream_scan_once", root)
     _run(streams.scan_stream(lines, store, "feed_lines", ckpt))
@@ -80,9 +80,9 @@ def stream_scan_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The events that the feed's lines decode to."""
     use_utc(spark)
-    lake = feed_lake(spark, root)
-    lines = lake_source_file(stream_lines(spark, f"{lake}/data-json", max_files_per_trigger=FEED_FILES_PER_BATCH), lake)
+    lines = stream_table(spark, root, "feed_lines")
     store = _store(spark, root)
     ckpt = job_dir(spark, "checkpoints/stream_ingest_feed", root)
     _run(streams.ingest_stream(lines, store, "ingested_events", "quarantined_lines", ckpt))
