@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from .storage import written
 
 
-def _least(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m"))
+def _least(edges: DataFrame, folder: str, name: str) -> DataFrame:
+    """The least neighbour of each node; written, so that a node with very many edges can be split in the join."""
+    return written(edges.groupBy("u").agg(F.min("v").alias("m")), folder, name)
 
 
-def _hang_larger(edges: DataFrame) -> DataFrame:
+def _hang_larger(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """Every node's larger neighbours move to the least node around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = _least(both).select("u", F.least("u", "m").alias("m"))
+    least = _least(both, folder, f"{name}-around").select("u", F.least("u", "m").alias("m"))
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _hang_smaller(edges: DataFrame) -> DataFrame:
+def _hang_smaller(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """Every node and its smaller neighbours move to the least of them."""
-    joined = edges.join(_least(edges), "u")
+    joined = edges.join(_least(edges, folder, f"{name}-below"), "u")
     moved = joined.select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
     return moved.select(F.col("e.u").alias("u"), F.col("e.m").alias("v")).where("u > v").distinct()
 
@@ -38,7 +39,10 @@ def components(edges: DataFrame, folder: str, name: str) -> DataFrame:
     edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
     seen, turn = None, 0
     while True:
-        edges = written(edges if turn == 0 else _hang_smaller(_hang_larger(edges)), folder, f"{name}-{turn}")
+        step = f"{name}-{turn}"
+        if turn:
+            edges = _hang_smaller(_hang_larger(edges, folder, step), folder, step)
+        edges = written(edges, folder, step)
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == seen or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
