@@ -104,13 +104,13 @@ def test_daily_reports_counts_equal_each_report(spark, roots):
     day, prev = dt.date(2021, 6, 30), dt.date(2021, 6, 29)
     rows = report_day_rows(ev, day)
     expected = {
-        "wall_impressions_today": reports.wall_impressions_by_instant(ev, day).count(),
-        "wall_impressions_yesterday": reports.wall_impressions_by_instant(ev, prev).count(),
-        "product_clicks_with_impressions": reports.product_clicks_with_impressions(ev, day).count(),
-        "product_impressions_per_click": reports.product_impressions_per_click(ev, day).count(),
-        "engagement_pairs_yesterday": reports.engagement_pairs(ev, prev).count(),
-        "wall_change_per_instant": reports.wall_change_per_instant(ev, day).count(),
-        "product_change": reports.product_change(ev, day).count(),
+        jobs.WALL_TODAY: reports.wall_impressions_by_instant(ev, day).count(),
+        jobs.WALL_YESTERDAY: reports.wall_impressions_by_instant(ev, prev).count(),
+        jobs.CTR_PAIRS_TODAY: reports.clicks_beside_wall_impressions(reports.product_groups(ev, day)).count(),
+        jobs.CTR_QUOTIENT: reports.product_impressions_per_click(ev, day).count(),
+        jobs.ENGAGEMENT_YESTERDAY: reports.engagement_pairs(ev, prev).count(),
+        jobs.WALL_CHANGE: reports.wall_change_per_instant(ev, day).count(),
+        jobs.PRODUCT_CHANGE: reports.product_change(ev, day).count(),
         "wall_impressions": metrics.wall_impressions(rows).count(),
         "product_ctr": metrics.product_ctr(rows).count(),
         "engagement_rate": metrics.engagement_rate(rows).count(),

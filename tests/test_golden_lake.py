@@ -106,7 +106,7 @@ def test_wall_impressions_today_and_yesterday(spark, lake):
 
 
 def test_clicks_beside_impressions_of_the_same_wall(spark, lake):
-    out = reports.product_clicks_with_impressions(_events(spark, lake, "2021-06-30"), "2021-06-30").collect()
+    out = reports.clicks_beside_wall_impressions(reports.product_groups(_events(spark, lake, "2021-06-30"), "2021-06-30")).collect()
     assert len(out) == 4
     a_pairs = sorted((r.imp_brand, r.impression_time.strftime("%H:%M"), r.impressions) for r in out if _key(r) == A)
     assert a_pairs == [("acme", "09:00", 3), ("acme", "09:30", 1), ("bolt", "09:10", 1)]

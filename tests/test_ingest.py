@@ -53,7 +53,8 @@ def test_rerun_reads_only_new_files(spark, scratch_dir):
     # The second run stored records of the new file only.
     store = jobs.collection_store(spark, root)
     head = store.latest("ingested_lines")
-    newest = spark.read.parquet(f"{store.path('ingested_lines')}/{head['dir']}")
+    last_write = max(v for versions in head["partitions"].values() for v in versions)
+    newest = spark.read.parquet(f"{store.path('ingested_lines')}/store_version={last_write}")
     assert {r.source_file for r in newest.select("source_file").distinct().collect()} == {"data-json/2021/07/01/00/c.json"}
     # A third run over the same files adds nothing.
     third = jobs.ingest_feed_lines(spark, root)

@@ -102,8 +102,8 @@ def test_all_pairs_is_the_full_product(spark, blocks):
     assert got == want
 
 
-@pytest.mark.parametrize("spread", [1, 4])
-def test_salted_wall_join_equals_plain_left_join(spark, spread):
+@pytest.mark.parametrize("pairs_per_task", [1_000_000, 7])
+def test_salted_wall_join_equals_plain_left_join(spark, pairs_per_task):
     from collections import Counter
 
     from wallpulse.operators.joins import match_by_wall
@@ -113,6 +113,6 @@ def test_salted_wall_join_equals_plain_left_join(spark, spread):
         [("hot", i) for i in range(6)] + [("cold", 0), (None, 1)], "wall_id string, c int"
     )
     imps = spark.createDataFrame([("hot", j) for j in range(5)] + [(None, 9)], "imp_wall_id string, i int")
-    got = Counter(tuple(r) for r in match_by_wall(clicks, imps, spread=spread).select("wall_id", "c", "imp_wall_id", "i").collect())
+    got = Counter(tuple(r) for r in match_by_wall(clicks, imps, pairs_per_task=pairs_per_task).select("wall_id", "c", "imp_wall_id", "i").collect())
     want = Counter(tuple(r) for r in clicks.join(imps, clicks.wall_id == imps.imp_wall_id, "left").select("wall_id", "c", "imp_wall_id", "i").collect())
     assert got == want

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from tests.lakes import event, write_files
 from wallpulse.sinks.store import CollectionStore, document_id
 
 
@@ -71,6 +73,65 @@ def test_a_writer_that_loses_the_race_commits_on_top(spark, scratch_dir):
     assert store.latest("c")["version"] == 2
 
 
+def test_batch_and_stream_writers_share_a_collection(spark, scratch_dir):
+    store = CollectionStore(spark, os.path.join(scratch_dir, "s"))
+    store.upsert("c", _docs(spark, [("a", 1)]))
+    store.upsert("c", _docs(spark, [("b", 2)]), batch=0)
+    store.upsert("c", _docs(spark, [("a", 3)]))
+    store.upsert("c", _docs(spark, [("b", 99)]), batch=0)
+    assert _state(store, "c") == [("a", 3), ("b", 2)]
+
+
+def test_many_batches_are_folded_and_lose_nothing_written_meanwhile(spark, scratch_dir):
+    store = CollectionStore(spark, os.path.join(scratch_dir, "s"), max_deltas=3)
+    for i in range(6):
+        store.upsert("c", _docs(spark, [("a", i)]), batch=i)
+    assert len(store.latest("c")["layers"]) <= 3
+    assert store.last_batch("c") == 5
+
+    other = CollectionStore(spark, store.root)
+    write = store._write
+
+    def slow_write(name, docs, partition=None):
+        target = write(name, docs, partition)
+        other.upsert("c", _docs(spark, [("b", 7)]))
+        return target
+
+    store._write = slow_write
+    store.compact("c")
+    assert _state(store, "c") == [("a", 5), ("b", 7)]
+
+
+def test_covered_days_without_rows_are_emptied(spark, scratch_dir):
+    store = CollectionStore(spark, os.path.join(scratch_dir, "s"))
+    rows = spark.createDataFrame([("2021-06-01", 1), ("2021-06-02", 2)], "d string, n long").withColumn("day", F.to_date("d"))
+    store.replace_partitions("t", rows, "day", ["2021-06-01", "2021-06-02"])
+    store.replace_partitions("t", rows.where("n = 1"), "day", ["2021-06-01", "2021-06-02"])
+    assert [r.n for r in store.read("t").collect()] == [1]
+    assert store.read("t", only=["2021-06-02"]).count() == 0
+    store.replace_partitions("t", rows.where("n > 9"), "day", ["2021-06-01"])
+    assert store.read("t").columns == ["d", "n", "day"]
+    assert store.read("t").count() == 0
+
+
+def test_each_stored_day_stands_alone(spark, scratch_dir):
+    from wallpulse import jobs
+
+    day = lambda d: dt.datetime(2021, 6, d, 10)
+    filed = lambda d, **more: event(day(d), source=f"2021/06/{d}/10/f.json", **more)
+    table = os.path.join(scratch_dir, "root", "wall_events.parquet")
+    write_files(table, [[filed(20), filed(20, key=("bolt", "w2", "g2", None)), filed(29), filed(30)]])
+    root = os.path.dirname(table)
+    d20, d30 = dt.date(2021, 6, 20), dt.date(2021, 6, 30)
+    for write in (jobs.write_wall_impression_docs, jobs.wall_impressions_today):
+        assert write(spark, root, d20).count() == 2
+        assert write(spark, root, d30).count() == 1
+    assert [r.DIFFERENCE for r in jobs.write_wall_change_docs(spark, root, d30).collect()] == [0]
+    assert jobs.write_wall_change_docs(spark, root, d20).count() == 0
+    assert jobs.backfill_daily_reports(spark, root, d20, d30).count() == 4
+    assert [r.day for r in jobs.backfill_daily_reports(spark, root, d30, d30).collect()] == [d30]
+
+
 def test_impression_merge_twice_gives_the_same_collection(spark, roots):
     from tests.compare import spark_rows
     from wallpulse import jobs

@@ -12,12 +12,16 @@ campaign month of June 2021 with 2021-06-30 as the report day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallpulse.operators.aggregates import type_counts
 from wallpulse.operators.filters import report_day_rows
+from wallpulse.operators.latest import latest_per_key
 from wallpulse.plans import analytics, blocks, collections, feed, metrics, quality, replay, reports
+from wallpulse.schema import IMPRESSION_DOC_KEY, PRODUCT_CLICK, PRODUCT_IMPRESSION
 from wallpulse.session import job_dir, use_utc
 from wallpulse.sinks import documents
 from wallpulse.sinks.store import ID, CollectionStore
@@ -34,7 +38,6 @@ WALL_YESTERDAY = "wall_impressionsYesterday"
 CTR_PAIRS_TODAY = "product_ctrTodaySWITCH"
 CTR_QUOTIENT = "product_ctrRENAME"
 ENGAGEMENT_YESTERDAY = "engagement_rateYesterday"
-ENGAGEMENT_TODAY = "engagement_rateToday"
 WALL_CHANGE = "wall_impressions2930Select%"
 PRODUCT_CHANGE = "product_ctr2930SelectFINAL"
 
@@ -81,130 +84,134 @@ def wall_change(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> Da
 
 
 # -- the daily reports, stored as documents ----------------------------------
-def _stored(spark: SparkSession, root: str, collection: str, docs: DataFrame) -> DataFrame:
+def _kept_for_day(spark: SparkSession, root: str, collection: str, rows: DataFrame, day: dt.date) -> DataFrame:
+    """Make ``rows`` all that the collection holds for a report day, and read that day back."""
     store = collection_store(spark, root)
-    store.upsert(collection, docs)
-    return store.read(collection).drop(ID)
+    store.replace_partitions(collection, rows.withColumn("report_day", F.lit(day)), "report_day", [day])
+    return store.read(collection, only=[day]).drop("report_day")
+
+
+def _reported(
+    spark: SparkSession, root: str, collection: str, rows: DataFrame, shape: Callable[[DataFrame], DataFrame], day: dt.date
+) -> DataFrame:
+    """Compute a report once: write its rows, store them from there as documents, and return what was written."""
+    kept = _kept_for_day(spark, root, f"{collection}-rows", rows, day)
+    _kept_for_day(spark, root, collection, shape(kept), day)
+    return kept
 
 
 def wall_impressions_today(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Per-instant wall impressions of the report day, stored in ``wall_impressionsToday``."""
-    out = reports.wall_impressions_by_instant(_events(spark, root), day)
-    collection_store(spark, root).upsert(WALL_TODAY, documents.wall_documents(out))
-    return out
+    rows = reports.wall_impressions_by_instant(_events(spark, root), day)
+    return _reported(spark, root, WALL_TODAY, rows, documents.wall_documents, day)
 
 
 def wall_impressions_yesterday(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Per-instant wall impressions of the day before, stored in ``wall_impressionsYesterday``."""
-    out = reports.wall_impressions_by_instant(_events(spark, root), _yesterday(day))
-    collection_store(spark, root).upsert(WALL_YESTERDAY, documents.wall_documents(out))
-    return out
+    rows = reports.wall_impressions_by_instant(_events(spark, root), _yesterday(day))
+    return _reported(spark, root, WALL_YESTERDAY, rows, documents.wall_documents, day)
+
+
+def _product_groups(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """Product clicks and impressions of a day by KEY and instant, grouped once for all that pair them."""
+    return _kept_for_day(spark, root, "product_groups", reports.product_groups(_events(spark, root), day), day)
 
 
 def product_clicks_with_impressions(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Click groups beside same-wall impression groups, stored as engagement documents."""
-    out = reports.product_clicks_with_impressions(_events(spark, root), day)
-    collection_store(spark, root).upsert(CTR_PAIRS_TODAY, documents.engagement_documents(out))
-    return out
+    rows = reports.clicks_beside_wall_impressions(_product_groups(spark, root, day))
+    return _reported(spark, root, CTR_PAIRS_TODAY, rows, documents.engagement_documents, day)
 
 
 def product_impressions_per_click(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Impressions div clicks per KEY and instant, stored in ``product_ctrRENAME``."""
-    out = reports.product_impressions_per_click(_events(spark, root), day)
-    collection_store(spark, root).upsert(CTR_QUOTIENT, documents.ctr_documents(out))
-    return out
+    rows = reports.product_impressions_per_click(_events(spark, root), day)
+    return _reported(spark, root, CTR_QUOTIENT, rows, documents.ctr_documents, day)
 
 
 def engagement_pairs_yesterday(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """All product click/impression group pairs of the day before, stored as engagement documents."""
-    out = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    collection_store(spark, root).upsert(ENGAGEMENT_YESTERDAY, documents.engagement_documents(out))
-    return out
+    rows = reports.engagement_pairs(_events(spark, root), _yesterday(day))
+    return _reported(spark, root, "engagement_pairs_yesterday", rows, documents.engagement_documents, day)
 
 
 def engagement_pairs_today(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """All product click/impression group pairs of the report day, stored as engagement documents."""
-    out = reports.engagement_pairs(_events(spark, root), day)
-    collection_store(spark, root).upsert(ENGAGEMENT_TODAY, documents.engagement_documents(out))
-    return out
+    rows = reports.engagement_pairs(_events(spark, root), day)
+    return _reported(spark, root, "engagement_pairs_today", rows, documents.engagement_documents, day)
 
 
 def wall_change_per_instant(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Change of mean impressions per instant, stored with the field DIFFERENCE."""
-    out = reports.wall_change_per_instant(_events(spark, root), day)
-    collection_store(spark, root).upsert(WALL_CHANGE, documents.wall_change_documents(out))
-    return out
+    rows = reports.wall_change_per_instant(_events(spark, root), day)
+    return _reported(spark, root, WALL_CHANGE, rows, documents.wall_change_documents, day)
 
 
 def product_change(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Day-over-day product impression and click differences, stored as documents."""
-    out = reports.product_change(_events(spark, root), day)
-    collection_store(spark, root).upsert(PRODUCT_CHANGE, documents.product_change_documents(out))
-    return out
+    rows = reports.product_change(_events(spark, root), day)
+    return _reported(spark, root, PRODUCT_CHANGE, rows, documents.product_change_documents, day)
 
 
-# -- document writers: write, then read the collection back -------------------
+# -- document writers: write, then read the day's documents back ---------------
 def write_wall_impression_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.wall_impressions_by_instant(_events(spark, root), day)
-    return _stored(spark, root, WALL_TODAY, documents.wall_documents(rows))
+    return _kept_for_day(spark, root, WALL_TODAY, documents.wall_documents(rows), day).drop(ID)
 
 
 def write_product_ctr_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.product_impressions_per_click(_events(spark, root), day)
-    return _stored(spark, root, CTR_QUOTIENT, documents.ctr_documents(rows))
+    return _kept_for_day(spark, root, CTR_QUOTIENT, documents.ctr_documents(rows), day).drop(ID)
 
 
 def write_engagement_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    return _stored(spark, root, ENGAGEMENT_YESTERDAY, documents.engagement_documents(rows))
+    return _kept_for_day(spark, root, "engagement_pairs_yesterday", documents.engagement_documents(rows), day).drop(ID)
 
 
 def write_wall_change_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.wall_change_per_instant(_events(spark, root), day)
-    return _stored(spark, root, WALL_CHANGE, documents.wall_change_documents(rows))
+    return _kept_for_day(spark, root, WALL_CHANGE, documents.wall_change_documents(rows), day).drop(ID)
 
 
 def write_product_change_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.product_change(_events(spark, root), day)
-    return _stored(spark, root, PRODUCT_CHANGE, documents.product_change_documents(rows))
+    return _kept_for_day(spark, root, PRODUCT_CHANGE, documents.product_change_documents(rows), day).drop(ID)
 
 
 def daily_reports(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Run every daily report for ``day`` and store each in a collection named after it.
+    """Run every daily report for ``day`` and store each in its collection.
 
     The metric reports without a day of their own are restricted to the rows
-    the daily scan of ``day`` selects.  Each collection is replaced as a
-    whole, so a rerun leaves the same documents.  Returns one row per
-    collection with its document count.
+    the daily scan of ``day`` selects. A rerun replaces the day's documents.
+    Returns one row per collection with its document count.
+
+    The engagement report of the day before pairs every product-click group with every
+    product-impression group. Its collection holds the groups themselves, from which every
+    pair follows; its count is that of the pairs.
     """
     events = _events(spark, root)
     day_rows = report_day_rows(events, day)
-    yesterday = _yesterday(day)
-    jobs = {
-        "wall_impressions_today": documents.wall_documents(reports.wall_impressions_by_instant(events, day)),
-        "wall_impressions_yesterday": documents.wall_documents(reports.wall_impressions_by_instant(events, yesterday)),
-        "product_clicks_with_impressions": documents.engagement_documents(
-            reports.product_clicks_with_impressions(events, day)
-        ),
-        "product_impressions_per_click": documents.ctr_documents(reports.product_impressions_per_click(events, day)),
-        "engagement_pairs_yesterday": documents.engagement_documents(reports.engagement_pairs(events, yesterday)),
-        "wall_change_per_instant": documents.wall_change_documents(reports.wall_change_per_instant(events, day)),
-        "product_change": documents.product_change_documents(reports.product_change(events, day)),
-        "wall_impressions": documents.keyed_documents(
-            metrics.wall_impressions(day_rows), list(metrics.KEY) + ["window_start"]
-        ),
-        "product_ctr": documents.keyed_documents(metrics.product_ctr(day_rows), list(metrics.KEY) + ["window_start"]),
-        "engagement_rate": documents.keyed_documents(
-            metrics.engagement_rate(day_rows), list(metrics.KEY) + ["window_start"]
-        ),
-        "wall_change": documents.keyed_documents(metrics.wall_change(events, day), list(metrics.KEY)),
+    counts = {
+        WALL_TODAY: wall_impressions_today(spark, root, day).count(),
+        WALL_YESTERDAY: wall_impressions_yesterday(spark, root, day).count(),
+        CTR_PAIRS_TODAY: product_clicks_with_impressions(spark, root, day).count(),
+        CTR_QUOTIENT: product_impressions_per_click(spark, root, day).count(),
+        WALL_CHANGE: wall_change_per_instant(spark, root, day).count(),
+        PRODUCT_CHANGE: product_change(spark, root, day).count(),
     }
-    store = CollectionStore(spark, job_dir(spark, f"daily_reports/{day.isoformat()}", root))
-    counts = []
-    for name, docs in jobs.items():
-        store.replace(name, docs)
-        counts.append((name, store.read(name).count()))
-    return spark.createDataFrame(counts, "collection string, documents bigint")
+    groups = _kept_for_day(spark, root, ENGAGEMENT_YESTERDAY, reports.product_groups(events, _yesterday(day)), day)
+    sides = groups.agg(*type_counts({"clicks": PRODUCT_CLICK, "impressions": PRODUCT_IMPRESSION})).first()
+    counts[ENGAGEMENT_YESTERDAY] = sides["clicks"] * sides["impressions"]
+    windowed = [*metrics.KEY, "window_start"]
+    for name, rows, key in (
+        ("wall_impressions", metrics.wall_impressions(day_rows), windowed),
+        ("product_ctr", metrics.product_ctr(day_rows), windowed),
+        ("engagement_rate", metrics.engagement_rate(day_rows), windowed),
+        ("wall_change", metrics.wall_change(events, day), list(metrics.KEY)),
+    ):
+        counts[name] = _kept_for_day(spark, root, name, documents.keyed_documents(rows, key), day).count()
+    return spark.createDataFrame(list(counts.items()), "collection string, documents bigint")
 
 
 def backfill_daily_reports(
@@ -212,12 +219,13 @@ def backfill_daily_reports(
 ) -> DataFrame:
     """The per-instant daily report for every day of a range, one day partition each.
 
-    Computed in one pass; the write replaces exactly the days present.
+    Computed in one pass; the write replaces every day of the range, also those without rows now.
     """
     rows = collections.backfill_instant_counts(_events(spark, root), first_day, last_day)
+    days = [first_day + dt.timedelta(days=k) for k in range((last_day - first_day).days + 1)]
     store = collection_store(spark, root)
-    store.replace_partitions("wall_impressions_daily_backfill", rows, "day")
-    return store.read("wall_impressions_daily_backfill").select(*rows.columns)
+    store.replace_partitions("wall_impressions_daily_backfill", rows, "day", days)
+    return store.read("wall_impressions_daily_backfill", only=days)
 
 
 # -- analytics -----------------------------------------------------------------
@@ -245,6 +253,26 @@ def top_walls_per_brand(spark: SparkSession, root: str, day: dt.date = REPORT_DA
     return analytics.top_walls_per_brand(_events(spark, root), day, 10)
 
 
+def wall_funnel_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wall_funnel_weekly(_events(spark, root))
+
+
+def brand_ctr_vs_previous_week(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.brand_ctr_vs_previous_week(_events(spark, root))
+
+
+def engagement_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.engagement_by_hour_of_week(_events(spark, root), "Europe/Berlin")
+
+
+def attribute_product_clicks(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attribute_product_clicks(_events(spark, root))
+
+
+def wall_outages(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wall_outages(_events(spark, root), 24)
+
+
 def ctr_rolling_7_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.ctr_rolling_7_day(_events(spark, root), 7)
 
@@ -401,20 +429,17 @@ def reconcile_impression_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_impression_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Merge the day's 20-minute counts into the stored collection, atomically.
+    """Merge the day's 20-minute counts into the stored documents, atomically.
 
-    The collection is seeded from the stored documents on first use; each run
-    commits a new version, so readers see the old or the new state.
+    Only the day's own results are written, replacing those of an earlier run. Readers lay them
+    over the stored documents; where two days have a result for one key, the later day counts.
     """
-    store = collection_store(spark, root)
-    name = "impression_docs"
-    if not store.exists(name):
-        store.replace(name, _docs(spark, root))
     counts = collections.day_impression_counts(_events(spark, root), day)
     new_docs = collections.as_impression_docs(counts, F.current_timestamp(), F.lit(None))
-    merged = collections.merge_impression_docs(store.read(name), new_docs)
-    store.replace(name, merged)
-    return store.read(name).select(*collections.MERGED_COLUMNS)
+    store = collection_store(spark, root)
+    store.replace_partitions("impression_docs_by_day", new_docs.withColumn("report_day", F.lit(day)), "report_day", [day])
+    latest = latest_per_key(store.read("impression_docs_by_day"), IMPRESSION_DOC_KEY, ["report_day"]).drop("report_day")
+    return collections.merge_impression_docs(_docs(spark, root), latest).select(*collections.MERGED_COLUMNS)
 
 
 def export_wall_impressions_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +453,7 @@ def export_wall_impressions_by_day(spark: SparkSession, root: str) -> DataFrame:
 # -- streams, as the one-file-per-micro-batch stream would end ----------------
 def _replayed(spark: SparkSession, root: str, collection: str, rows: DataFrame, key: list[str]) -> DataFrame:
     store = collection_store(spark, root)
-    store.upsert(collection, documents.keyed_documents(rows, key))
+    store.replace(collection, documents.keyed_documents(rows, key))
     return store.read(collection).select(*rows.columns)
 
 
@@ -436,7 +461,7 @@ def wall_stream_10_days(spark: SparkSession, root: str) -> DataFrame:
     """Per-instant wall impressions in ten-day windows, zero-delay watermark, files in arrival order.
 
     Computed with the batch replay of the stream (``wallpulse.plans.replay``)
-    and upserted into ``streamingPLEASE``; ``wallpulse.streaming`` runs the
+    and stored in ``streamingPLEASE``; ``wallpulse.streaming`` runs the
     same report as a live stream.
     """
     rows = replay.kept_instant_counts(_events(spark, root), "10 days", 0)

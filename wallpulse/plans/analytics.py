@@ -25,7 +25,7 @@ from wallpulse.functions.columns import (
 )
 from wallpulse.operators.aggregates import type_counts
 from wallpulse.operators.computed import computed_once
-from wallpulse.operators.filters import of_type, with_event_time
+from wallpulse.operators.filters import filed_between, happened_between, of_type, on_days, with_event_time
 from wallpulse.operators.windows import tumble, window_bounds
 from wallpulse.schema import (
     KEY,
@@ -99,6 +99,83 @@ def wall_funnel_daily(events: DataFrame) -> DataFrame:
     )
 
 
+def wall_funnel_weekly(events: DataFrame) -> DataFrame:
+    """Per wall group and ISO week (its Monday, UTC): the funnel of ``wall_funnel_daily`` without daily noise."""
+    steps = {k: FIVE_TYPES[k] for k in ("wall_impressions", "product_impressions", "product_clicks")}
+    rows = of_type(with_event_time(events).where(F.col("wallgroup_id").isNotNull()), *steps.values())
+    out = rows.groupBy("wallgroup_id", F.to_date(F.date_trunc("week", "event_time")).alias("week")).agg(*type_counts(steps))
+    return out.select(
+        "wallgroup_id", "week", *steps,
+        safe_ratio("product_impressions", "wall_impressions").alias("product_view_rate"),
+        safe_ratio("product_clicks", "product_impressions").alias("ctr"),
+    )
+
+
+def brand_ctr_vs_previous_week(events: DataFrame, days: int = 7) -> DataFrame:
+    """Product CTR per brand and UTC day beside the same brand's ``days`` days earlier.
+
+    Daily counts first, then a range window over day numbers, so a missing day counts as zero.
+    """
+    counts = {"clicks": PRODUCT_CLICK, "impressions": PRODUCT_IMPRESSION}
+    daily = of_type(_daily(events), *counts.values()).groupBy("brand", "day").agg(*type_counts(counts))
+    earlier = Window.partitionBy("brand").orderBy(F.unix_date("day")).rangeBetween(-days, -days)
+    out = daily.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"previous_{c}") for c in counts])
+    return out.select(
+        "brand", "day", "clicks", "impressions", safe_ratio("clicks", "impressions").alias("ctr"),
+        "previous_clicks", "previous_impressions", safe_ratio("previous_clicks", "previous_impressions").alias("previous_ctr"),
+    )
+
+
+def engagement_by_hour_of_week(events: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
+    """Post clicks over impressions per brand, weekday (1 is Monday) and hour on the clock of ``tz``."""
+    counts = {"clicks": POST_CLICK, "impressions": POST_IMPRESSION}
+    local = F.from_utc_timestamp("event_time", tz)
+    rows = of_type(with_event_time(events), *counts.values())
+    out = rows.groupBy("brand", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour")).agg(*type_counts(counts))
+    return out.withColumn("rate", safe_ratio("clicks", "impressions"))
+
+
+def attribute_product_clicks(events: DataFrame) -> DataFrame:
+    """Each instant with product clicks beside the latest product impression of the same KEY up to then.
+
+    An impression that only an earlier day has is found in two steps, so that a KEY with very
+    many events is spread over its days: within the day by order, and before it by the last
+    impression of each earlier day.
+    """
+    counts = {"clicks": PRODUCT_CLICK, "impressions": PRODUCT_IMPRESSION}
+    instants = of_type(_daily(events), *counts.values()).groupBy(*KEY, "day", "event_time").agg(*type_counts(counts))
+    shown = F.when(F.col("impressions") > 0, F.col("event_time"))
+    today = Window.partitionBy(*KEY, "day").orderBy("event_time")
+    earlier = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = instants.groupBy(*KEY, "day").agg(F.max(shown).alias("_last")).select(
+        *[F.col(c).alias(f"_{c}") for c in (*KEY, "day")], F.max("_last").over(earlier).alias("_before")
+    )
+    clicks = instants.withColumn("_today", F.max(shown).over(today)).where(F.col("clicks") > 0)
+    same = F.lit(True)
+    for c in (*KEY, "day"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    found = clicks.join(days, same, "left").withColumn("impression_time", F.coalesce("_today", "_before"))
+    delay = (F.unix_micros("event_time") - F.unix_micros("impression_time")) / 1e6
+    return found.select(*KEY, F.col("event_time").alias("click_time"), "clicks", "impression_time", delay.alias("delay_seconds"))
+
+
+def wall_outages(events: DataFrame, hours: int = 24) -> DataFrame:
+    """Stretches of more than ``hours`` hours in which a wall had no event, with those still going on.
+
+    A silence so long spans the end of an hour, so the first and last event of each wall and
+    hour are enough: the hours of a wall are put in order, not its events.
+    """
+    rows = with_event_time(events).where(F.col("wall_id").isNotNull())
+    active = rows.groupBy("wall_id", F.date_trunc("hour", "event_time").alias("_hour")).agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("silent_from")
+    )
+    following = F.lead("_first").over(Window.partitionBy("wall_id").orderBy("_hour"))
+    end = F.coalesce("silent_until", rows.select(F.max("event_time")).scalar())
+    length = (F.unix_micros(end) - F.unix_micros("silent_from")) / 3.6e9
+    silences = active.select("wall_id", "silent_from", following.alias("silent_until")).withColumn("hours", length)
+    return silences.where(F.col("hours") > hours)
+
+
 # grouping_id() of rollup(day, brand, wallgroup_id, wall_id, campaign_id) for the
 # four grains kept: prefixes of length 2, 3, 4 and 5.
 _ROLLUP_GRAIN = {7: 1, 3: 2, 1: 3, 0: 4}
@@ -179,12 +256,13 @@ def impressions_week_over_week(events: DataFrame, first_week: dt.date | str, las
     ``week`` is the Monday starting the UTC ISO week.  A KEY gets a row for a
     week when it has impressions in that week or the one before.
     """
-    rows = with_event_time(of_type(events, WALL_IMPRESSION))
+    first, last = as_date(first_week), as_date(last_week)
+    rows = happened_between(of_type(events, WALL_IMPRESSION), first - dt.timedelta(days=7), last + dt.timedelta(days=6))
     weekly = rows.groupBy(*KEY, F.to_date(F.date_trunc("week", "event_time")).alias("week")).agg(
         F.count(F.lit(1)).alias("n")
     )
     out = _with_previous(weekly, list(KEY), "week", 7, "n")
-    out = out.where(F.col("week").between(F.lit(as_date(first_week)), F.lit(as_date(last_week))))
+    out = out.where(F.col("week").between(F.lit(first), F.lit(last)))
     return out.select(
         *KEY,
         "week",
@@ -215,8 +293,9 @@ def wall_change_daily_series(
     Each day's rows follow that day's own folder scan and day filter.
     """
     first, last = as_date(first_day), as_date(last_day)
-    rows = report_days(of_type(events, WALL_IMPRESSION), margin_hours)
-    rows = rows.where(F.col("report_day").between(F.lit(first - dt.timedelta(days=1)), F.lit(last)))
+    before = first - dt.timedelta(days=1)
+    near = filed_between(on_days(of_type(events, WALL_IMPRESSION), before, last), before, last, margin_hours)
+    rows = report_days(near, margin_hours).where(F.col("report_day").between(F.lit(before), F.lit(last)))
     daily = rows.groupBy(*KEY, F.col("report_day").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     out = _with_previous(daily, list(KEY), "day", 1, "n").where(F.col("day").between(F.lit(first), F.lit(last)))
     return out.select(
@@ -337,7 +416,7 @@ def impression_anomalies(
     integers.
     """
     first, last = as_date(first_day), as_date(last_day)
-    daily = daily_wall_counts(events)
+    daily = daily_wall_counts(happened_between(events, first - dt.timedelta(days=history), last))
     own = daily.select("wall_id", "day", F.col("c").alias("cur"), F.lit(0).cast("bigint").alias("c1"), F.lit(0).cast("bigint").alias("c2"))
     ahead = daily.select(
         "wall_id",
@@ -386,9 +465,7 @@ def impressions_forecast(
     count zero), so no dense wall x day grid is built.
     """
     target = as_date(day)
-    daily = daily_wall_counts(events).where(
-        F.col("day").between(F.lit(target - dt.timedelta(days=history)), F.lit(target - dt.timedelta(days=1)))
-    )
+    daily = daily_wall_counts(happened_between(events, target - dt.timedelta(days=history), target - dt.timedelta(days=1)))
     age = F.datediff(F.lit(target), F.col("day"))  # 1 .. history
     per_wall = daily.groupBy("wall_id").agg(
         F.count(F.lit(1)).alias("active"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallpulse.functions.columns import as_date, iso_text, utc_day
-from wallpulse.operators.filters import of_type, report_day_rows, with_event_time
+from wallpulse.operators.filters import filed_between, of_type, on_days, report_day_rows, with_event_time
 from wallpulse.operators.latest import latest_per_key
 from wallpulse.plans.analytics import report_days
 from wallpulse.plans.metrics import wall_impressions
@@ -111,7 +111,8 @@ def backfill_instant_counts(events: DataFrame, first_day: dt.date | str, last_da
     Each row is given the one day whose scan and day filter select it, so the
     rows of day X equal the daily report run for X alone.
     """
-    rows = with_event_time(of_type(report_days(events, margin_hours), WALL_IMPRESSION))
+    near = filed_between(on_days(of_type(events, WALL_IMPRESSION), first_day, last_day), first_day, last_day, margin_hours)
+    rows = report_days(with_event_time(near), margin_hours)
     rows = rows.where(F.col("report_day").between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
     out = rows.groupBy(F.col("report_day").alias("day"), *KEY, "event_time").agg(F.count(F.lit(1)).alias("impressions"))
     return out.select("day", *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "event_time", "impressions")

@@ -24,6 +24,7 @@ from wallpulse.functions.columns import (
     utc_day,
 )
 from wallpulse.operators.computed import computed_once
+from wallpulse.operators.filters import on_days
 from wallpulse.schema import EVENT_COLUMNS, KNOWN_EVENT_TYPES
 
 
@@ -49,7 +50,7 @@ def late_arrivals_report(events: DataFrame, margin_hours: int = 1) -> DataFrame:
 
 def missed_by_day_margin(events: DataFrame, first_day: dt.date | str, last_day: dt.date | str, margin_hours: int = 1) -> DataFrame:
     """Per report day and event type: rows the day filter selects, read by the scan or filed too late."""
-    rows = computed_once(events, day=text_day("presto_ts")).where(
+    rows = computed_once(on_days(events, first_day, last_day), day=text_day("presto_ts")).where(
         F.col("day").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))
     )
     in_scan = filed_for_text_day("source_file", "day", margin_hours)
