@@ -156,6 +156,8 @@ def score_toxicity(
     fold = F.crc32(F.col("id").cast("string")) % 4
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    # Always joined by shuffle, so that a larger collection costs in proportion to a smaller one.
+    marked = marked.hint("merge")
     known = rows.where(fold.isin(0, 1)).join(marked.where(fold.isin(0, 1)), "id").select("text", "toxic")
     model = spark.sparkContext.broadcast(count_models(known))
     kind = rows.schema["id"].dataType.simpleString()
