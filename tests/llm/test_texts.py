@@ -53,6 +53,18 @@ def test_deduplicated_keeps_one_row(spark):
     assert sorted((r.doc_id, r.n) for r in near_duplicates.deduplicated(docs).collect()) == [(1, "p"), (3, "r")]
 
 
+def test_deduplicated_drops_rows_not_ids(spark):
+    copy, unique, other = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [
+        (1, copy), (None, copy + " "), (None, unique),  # a copy without id, and a unique text without id
+        (7, copy.title()), (7, other), (7, other.upper()),  # a copy under the id of other texts, two of which are alike
+        (None, "s t u v w x"), (None, "S t u v w x"), (None, None),  # copies that all have no id
+    ]
+    out = near_duplicates.deduplicated(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    kept = sorted((r.doc_id or 0, (r.text or "").lower()) for r in out)
+    assert kept == [(0, ""), (0, unique), (0, "s t u v w x"), (1, copy), (7, other)]
+
+
 def measures(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = SPACE_WORDS.findall(text)

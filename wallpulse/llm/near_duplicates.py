@@ -109,20 +109,10 @@ def confirmed(block: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
 
-def near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", block: int = 64
-) -> DataFrame:
-    """Per row of ``docs``: id, n_shingles, component_id and kept.
-
-    Two texts are linked if their sets of shingles of ``words`` words (ASCII letters in
-    lower case) have a Jaccard similarity of ``percent`` % or more. component_id is the least
-    id that a row reaches over links, itself included, and kept marks the rows that have it
-    as their own id. Shorter texts are one shingle; a text without words, or NULL, has no
-    shingles and is linked with nothing. Repeated rows link with each other like any
-    equal texts. A NULL id counts as greater than any other.
-    """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "near-duplicates")
+def _groups(
+    docs: DataFrame, folder: str, words: int, percent: int, id_col: str, text_col: str, block: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """The sketch of every row, and for each node the row that its group keeps: ``least_id`` and ``keeper``."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
         "row_key", F.xxhash64("id", "text")
     )
@@ -133,10 +123,12 @@ def near_duplicates(
         folder,
         "sketches",
     )
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key"))
     nodes = written(
         sketches.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min("id").alias("own_id"), F.min("row_key").alias("row_key"), F.first("keys").alias("keys")),
+        .agg(first.alias("own"), F.first("keys").alias("keys"))
+        .select("node", "own", "own.row_key", "keys"),
         folder,
         "nodes",
     )
@@ -149,11 +141,11 @@ def near_duplicates(
     members = (
         clusters.join(blocks, "component")
         .join(nodes.select("node", "row_key"), "node")
-        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )
     texts = rows.select("row_key", "text").join(members, "row_key")
     dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text"
+        "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "text"
     )
 
     def confirm(block: pa.Table) -> pa.Table:
@@ -161,30 +153,50 @@ def near_duplicates(
 
     links = dealt.groupBy("component", "i", "j").applyInArrow(confirm, "a long, b long")
     groups = components(links, folder, "groups")
-    grouped = nodes.select("node", "own_id").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = nodes.select("node", "own").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     # Written first, so that a group or text with very many rows can be split in the joins.
-    least = written(grouped.groupBy("group").agg(F.min("own_id").alias("least_id")), folder, "least")
-    labels = written(grouped.join(least, "group").select("node", "least_id"), folder, "labels")
-    return sketches.select("id", "n_shingles", "node").join(labels, "node", "left").select(
+    least = written(grouped.groupBy("group").agg(F.min("own").alias("least")), folder, "least")
+    labels = grouped.join(least, "group").select("node", F.col("least.id").alias("least_id"), F.col("least.row_key").alias("keeper"))
+    return sketches, written(labels, folder, "labels")
+
+
+def near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", block: int = 64
+) -> DataFrame:
+    """Per row of ``docs``: id, n_shingles, component_id and kept.
+
+    Two texts are linked if their sets of shingles of ``words`` words (ASCII letters in
+    lower case) have a Jaccard similarity of ``percent`` % or more. component_id is the least
+    id that a row reaches over links, itself included, and kept marks the row that has it
+    as its own id. Shorter texts are one shingle; a text without words, or NULL, has no
+    shingles, is linked with nothing and kept. A NULL id counts as greater than any other. If several
+    texts of a group have its least id, or all have NULL, one of them is kept; its exact repetitions are too.
+    """
+    sketches, labels = _groups(docs, new_folder(docs.sparkSession, "near-duplicates"), words, percent, id_col, text_col, block)
+    linked_up = F.col("n_shingles") > 0
+    return sketches.select("id", "row_key", "n_shingles", "node").join(labels, "node", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"),
-    ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+        F.when(linked_up, F.col("least_id")).otherwise(F.col("id")).alias("component_id"),
+        (~linked_up | (F.col("row_key") == F.col("keeper"))).alias("kept"),
+    )
 
 
 def deduplicated(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each near-duplicate group, with its own columns; of exactly repeated rows one stays.
 
-    Rows with a NULL id are compared too, but a group keeps one of them only if it has no other id.
-    The lists of ids to drop are written first, so that Spark knows their size when it joins them.
+    Rows are told apart by id and text together, so a copy never takes another text with it that has
+    the same id, or none. A group keeps a row with a NULL id only if it has no other.
+    The lists of rows to drop are written first, so that Spark knows their size when it joins them.
     """
     folder = new_folder(docs.sparkSession, "deduplicated")
-    groups = near_duplicates(docs, words, percent, id_col, text_col)
-    copies = written(groups.where(~F.col("kept")).select(F.col(id_col).alias("gone")).distinct(), folder, "copies")
-    ids = docs.groupBy(F.col(id_col).cast("long").alias("again")).agg(F.count("*").alias("n"))
-    repeated = written(ids.where("n > 1").select("again"), folder, "repeated")
-    left = docs.join(copies, docs[id_col].eqNullSafe(copies["gone"]), "left_anti")
-    same = left[id_col].eqNullSafe(repeated["again"])
+    sketches, labels = _groups(docs, folder, words, percent, id_col, text_col)
+    copies = sketches.select("row_key", "node").join(labels, "node").where("row_key <> keeper").select(F.col("row_key").alias("gone"))
+    copies = written(copies.distinct(), folder, "copies")
+    repeated = written(sketches.groupBy(F.col("row_key").alias("again")).count().where("count > 1").select("again"), folder, "repeated")
+    row_key = F.xxhash64(docs[id_col].cast("long"), docs[text_col].cast("string"))
+    left = docs.join(copies, row_key == copies["gone"], "left_anti")
+    same = row_key == repeated["again"]
     return left.join(repeated, same, "left_anti").unionByName(
         left.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])
     )
