@@ -153,6 +153,22 @@ def test_page_text(spark):
     assert page_text.main_text(page_text.lines_of(pages[1][2]), page_text.lines_of(pages[2][2])) == "First text"
 
 
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "content-with-sidebar", "no-comments"])
+@pytest.mark.parametrize("name", ["article", "div"])
+def test_page_text_inside_a_wrapper(wrapper, name):
+    body = f"<{name}><p>A long first paragraph</p><p class=ad>Buy</p><p>The second one</p></{name}>"
+    page = f"<nav>Menu</nav><div class='{wrapper}'>{body}<div class=sidebar><article>Teaser</article></div></div>"
+    if name == "div":
+        page = page.replace("<article>Teaser</article>", "Teaser")
+    assert page_text.main_text(page_text.lines_of(page), None) == "A long first paragraph\nThe second one"
+
+
+def test_page_text_takes_no_teaser_for_the_article():
+    page = "<div class={}><article>A teaser</article></div><div class={}><p>The long text of the page itself</p></div>"
+    for wrapper in ("page", "has-sidebar"):
+        assert page_text.main_text(page_text.lines_of(page.format("related", wrapper)), None) == "The long text of the page itself"
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng, rows, labels = random.Random(1), [], []
     for i in range(1200):

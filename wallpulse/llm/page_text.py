@@ -3,8 +3,10 @@
 Pages are sorted by host and path, so that the page most like another in its frame lies next
 to it. The lines of both are aligned by their longest common subsequence; shared lines are
 the site's frame (menus, notices, slogans) and are deleted. Lines inside an element marked as the
-article stay even if shared, since sites do publish the same article twice; lines inside
-elements marked as menu, header, footer, advert, form and the like always go.
+article stay even if shared, since articles do have headings and sentences in common, and sites do
+publish the same article twice. Lines inside menus, headers, footers, forms and the like always go.
+So do elements with a class such as ``ad`` or ``comments``, unless they hold most of the article:
+then the class describes a wrapper, such as ``has-sidebar``.
 """
 
 from __future__ import annotations
@@ -47,16 +49,49 @@ FRAME_WORDS = set(
 Line = tuple[str, bool, bool]
 
 
+def _placed(lines: list[tuple[str, int]], elements: list[tuple[str, int, bool]]) -> list[Line]:
+    """Lines, given with their element, with whether the frame and the article hold them.
+
+    The article is the longest element marked as one if it holds most of the page's text, else the longest
+    outside all elements with a frame's class; without one, the whole page, so that a teaser isn't taken for it.
+    """
+    outside, unmarked = [True], [True]
+    for name, parent, marked in elements[1:]:
+        outside.append(outside[parent] and name not in FRAME)
+        unmarked.append(unmarked[parent] and not marked)
+
+    def held(within: list[bool]) -> list[int]:
+        sizes = [0] * len(elements)
+        for line, k in lines:
+            sizes[k] += len(line) * within[k]
+        for k in range(len(elements) - 1, 0, -1):
+            sizes[elements[k][1]] += sizes[k]
+        return sizes
+
+    sizes = held(outside)
+    found = [k for k, e in enumerate(elements) if e[0] in ARTICLE and sizes[k] and (unmarked[k] or 2 * sizes[k] > sizes[0])]
+    longest = max(found, key=lambda k: sizes[k], default=0)
+    inside, article = [not longest], [False]
+    for k, (name, parent, _) in enumerate(elements[1:], 1):
+        inside.append(k == longest or inside[parent])
+        article.append(article[parent] or longest > 0 and name in ARTICLE)
+    sizes, frame = held([a and b for a, b in zip(inside, outside, strict=True)]), [False]
+    for k, (_, parent, marked) in enumerate(elements[1:], 1):
+        frame.append(frame[parent] or not outside[k] or marked and 2 * sizes[k] <= sizes[0])
+    return [(line, frame[k], article[k]) for line, k in lines]
+
+
 def lines_of(page: str | None) -> list[Line]:
     """The page's blocks of text in order, each with whether the frame and the article hold it."""
-    out: list[Line] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    lines: list[tuple[str, int]] = []
+    elements = [("", 0, False)]  # name, place of the parent, marked as frame by a class
+    open_ = [("", 0, False)]  # name, place in elements, perhaps in the frame
     text: list[str] = []
 
     def end_block() -> None:
         line = SPACE.sub(" ", html.unescape("".join(text))).strip(" ")
         if line:
-            out.append((line, open_[-1][1], open_[-1][2]))
+            lines.append((line, open_[-1][1]))
         text.clear()
 
     at, page = 0, page or ""
@@ -79,12 +114,13 @@ def lines_of(page: str | None) -> list[Line]:
         elif name != "hr" and (name in BLOCKS or marked):
             if name in BLOCKS and open_[-1][0] == "p" or name == open_[-1][0] in ("li", "dd", "dt", "td", "th", "tr"):
                 open_.pop()
-            open_.append((name, open_[-1][1] or marked or name in FRAME, open_[-1][2] or name in ARTICLE))
-        elif name not in BLOCKS and open_[-1][1] and name == open_[-1][0]:
+            elements.append((name, open_[-1][1], marked))
+            open_.append((name, len(elements) - 1, open_[-1][2] or marked or name in FRAME))
+        elif name not in BLOCKS and open_[-1][2] and name == open_[-1][0]:
             open_.append((name, *open_[-1][1:]))
     text.append(page[at:])
     end_block()
-    return out
+    return _placed(lines, elements)
 
 
 def shared(lines: list[str], other: list[str]) -> set[int]:
