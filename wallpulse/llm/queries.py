@@ -11,11 +11,13 @@ from . import (
     packing,
     page_text,
     quality_rules,
+    repeated_text,
     secrets,
     token_counts,
     token_records,
     toxicity,
     url_rules,
+    whitening,
 )
 from .storage import new_folder
 from .tokenizer import tokenizer_file
@@ -111,3 +113,23 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page as plain text."""
     return page_text.extract_text(table(spark, root, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the four directions of greatest variance, a row per direction."""
+    rows = whitening.whiten(table(spark, root, "embeddings"), "embedding", components=4)
+    entries = F.arrays_zip("whitened", "explained")
+    return rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(entries).alias("at", "e")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "e.whitened", "e.explained", "identity_error",
+    )
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    found = repeated_text.repeated_spans(table(spark, root, "documents"), 50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["b"] - s["a"])
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+    )
