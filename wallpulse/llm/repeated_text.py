@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .shingles import DOWN, UP, mix
-from .storage import new_folder, written
+from .storage import new_folder, settled, written
 
 ANCHOR = 16
 #: Bytes of text hashed together, and pieces of text sorted together.
@@ -253,10 +253,11 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     anchors = texts.select("place", "body").mapInArrow(_slices(length), ANCHORS)
     same = Window.partitionBy("hash", F.when(~F.col("asks"), F.col("place")), F.when(~F.col("asks"), F.col("start")))
     shared = anchors.select("*", F.min("place").over(same).alias("low"), F.max("place").over(same).alias("high")).where("known or low < high")
-    listed = shared.groupBy("place").agg(F.collect_list(F.struct("hash", "start", "lead", "strings")).alias("anchors"))
+    listed = settled(shared.groupBy("place").agg(F.collect_list(F.struct("start", "lead", "strings")).alias("anchors")), folder, "anchors")
+    part = lambda start, size: F.substring("body", (start + 1).cast("int"), size.cast("int"))
     cut = lambda x: F.struct(
-        x["hash"].alias("hash"), x["start"].alias("start"), x["lead"].alias("lead"), x["strings"].alias("strings"),
-        F.substring("body", (x["start"] + 1).cast("int"), (x["strings"] + length - 1).cast("int")).alias("piece"),
+        F.xxhash64(part(x["start"] + x["lead"], F.lit(ANCHOR))).alias("hash"), x["start"].alias("start"), x["lead"].alias("lead"),
+        x["strings"].alias("strings"), part(x["start"], x["strings"] + length - 1).alias("piece"),
     )
     pieces = texts.join(listed, "place").select("place", F.explode(F.transform("anchors", cut)).alias("p")).select("place", "p.*")
     found = pieces.repartition("hash").sortWithinPartitions("hash").mapInArrow(_matches(length), REPEATS)
@@ -266,7 +267,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     runs = found.withColumn("opens", opens).withColumn("run", F.sum("opens").over(Window.partitionBy("place").orderBy("a", "b")))
     runs = runs.groupBy("place", "run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     runs = runs.select("place", "a", "b").unionByName(copies.select("place", F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b")))
-    spans = written(runs.groupBy("place").agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("spans")), folder, "spans")
+    spans = settled(runs.groupBy("place").agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("spans")), folder, "spans")
 
     stops = F.concat(F.transform("spans", lambda s: s["a"]), F.array(F.octet_length("text").cast("long")))
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["b"]))

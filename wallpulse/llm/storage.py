@@ -18,3 +18,20 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     """The table written as Parquet and read back, so that no later step computes it again."""
     df.write.parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like ``written``, and the shuffle files behind the table are freed at once.
+
+    Spark otherwise keeps them until the driver collects garbage, while the next step fills the disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return written(df, folder, name)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
