@@ -27,6 +27,7 @@ ANCHOR = 16
 SLICE, TOGETHER = 2_000_000, 30_000
 
 ANCHORS = "place long, hash long, start long, lead short, strings short, known boolean, asks boolean"
+PIECES = "hash long, place long, start long, lead short, strings short, piece binary"
 REPEATS = "place long, a long, b long"
 
 
@@ -120,26 +121,63 @@ def sorted_suffixes(text: np.ndarray, h: np.ndarray, at: np.ndarray, group: np.n
     return order
 
 
+def _models(text: np.ndarray, h: np.ndarray, at: np.ndarray, size: np.ndarray, key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each piece of text, an equal one with the same key in the earliest document."""
+    content = mix(h[at + size] - h[at] * UP.upto(int(size.max()) + 1)[size]).astype(np.int64)
+    order = np.lexsort((place, content, size, key))
+    new = np.any([np.diff(c[order], prepend=c[order[0]] - 1) != 0 for c in (key, size, content)], axis=0)
+    model = np.empty(len(order), np.int64)
+    model[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    reach = np.arange(int(size.max()))
+    letters = np.where(reach < size[:, None], text[np.minimum(at[:, None] + reach, len(text) - 1)], 0)
+    return np.where((letters == letters[model]).all(axis=1), model, np.arange(len(order)))
+
+
+def _cut(places: list[int], bodies: list[bytes], anchors: list[pa.Array], length: int) -> pa.RecordBatch:
+    """The text around each anchor, as far as its strings reach.
+
+    Where another document here has the same piece earlier, all its strings repeat: such a piece is
+    sent without text, and to any task, so that a common passage doesn't pile up in the task of its anchor.
+    """
+    text = np.frombuffer(b"".join(bodies), np.uint8)
+    h = _prefix_hashes(text)
+    counts = [len(a) for a in anchors]
+    start, lead, strings = (np.concatenate([a.field(c).to_numpy(zero_copy_only=False) for a in anchors]).astype(np.int64) for c in ("start", "lead", "strings"))
+    begins = np.cumsum([0, *[len(b) for b in bodies[:-1]]])
+    place, at, size = np.repeat(np.array(places, np.int64), counts), np.repeat(begins, counts) + start, strings + length - 1
+    gram = at + lead
+    anchor = (mix(h[gram + ANCHOR] - h[gram] * UP.upto(ANCHOR + 1)[ANCHOR]) >> np.uint64(1)).astype(np.int64)
+    known = place > place[_models(text, h, at, size, anchor * 64 + lead, place)]
+    anchor = np.where(known, (mix(anchor.astype(np.uint64) + place.astype(np.uint64)) >> np.uint64(1)).astype(np.int64), anchor)
+    size = np.where(known, 0, size)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    letters = text[np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], size)]
+    piece = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+    columns = [pa.array(anchor), pa.array(place), pa.array(start), pa.array(lead.astype(np.int16)), pa.array(strings.astype(np.int16)), piece]
+    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
+
+
 def _repeats(pieces: pa.Table, length: int) -> pa.RecordBatch:
     """Where strings in these pieces repeat ones of an earlier document; pieces come in order of anchors."""
     hash_, place, start, lead, strings = (pieces[c].to_numpy().astype(np.int64) for c in ("hash", "place", "start", "lead", "strings"))
-    blob = pieces["piece"].combine_chunks().cast(pa.large_binary())
-    blob = blob.chunk(0) if isinstance(blob, pa.ChunkedArray) else blob
+    blob = pa.concat_arrays([c.cast(pa.large_binary()) for c in pieces["piece"].chunks])
     offsets = np.frombuffer(blob.buffers()[1], np.int64)[blob.offset : blob.offset + len(blob) + 1]
-    text = np.frombuffer(blob.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    at, size = offsets[:-1] - offsets[0], np.diff(offsets)
-    h = _prefix_hashes(text)
-
+    text = np.frombuffer(blob.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    known = np.diff(offsets) == 0
+    found = [(place[known], start[known], start[known] + strings[known] + length - 1)]
+    if not known.all():
+        rest = [c[~known] for c in (hash_, place, start, lead, strings, offsets[:-1] - offsets[0])]
+        found.append(_repeats_in(text, *rest, length))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["place", "a", "b"])
+
+
+def _repeats_in(
+    text: np.ndarray, hash_: np.ndarray, place: np.ndarray, start: np.ndarray, lead: np.ndarray, strings: np.ndarray, at: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, begin and end of each repeated passage in these pieces."""
+    size, h = strings + length - 1, _prefix_hashes(text)
     # Equal pieces stand or fall together: the one of the earliest document is looked at.
-    content = mix(h[at + size] - h[at] * UP.upto(int(size.max()) + 1)[size]).astype(np.int64)
-    order = np.lexsort((place, content, lead, hash_))
-    new = np.any([np.diff(c[order], prepend=c[order[0]] - 1) != 0 for c in (hash_, lead, content, size)], axis=0)
-    model = np.empty(len(order), np.int64)
-    model[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    reach = np.arange(int(size.max()))
-    inside = reach < size[:, None]
-    letters = np.where(inside, text[np.where(inside, at[:, None] + reach, 0)], 0)
-    model = np.where((letters == letters[model]).all(axis=1), model, np.arange(len(order)))
+    model = _models(text, h, at, size, hash_ * 64 + lead, place)
 
     models = np.unique(model)
     anchor, back, several = np.unique(hash_[models], return_inverse=True, return_counts=True)
@@ -173,7 +211,7 @@ def _repeats(pieces: pa.Table, length: int) -> pa.RecordBatch:
     span = by_model[np.arange(len(piece)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + np.repeat(lo, hi - lo)]
     a = np.concatenate([start[whole], start[piece] + shift[starts[span]]])
     b = np.concatenate([start[whole] + size[whole], start[piece] + shift[stops[span]] + length])
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.concatenate([place[whole], place[piece]]), a, b)], ["place", "a", "b"])
+    return np.concatenate([place[whole], place[piece]]), a, b
 
 
 def _slices(length: int):
@@ -196,6 +234,26 @@ def _slices(length: int):
     return run
 
 
+def _pieces(length: int):
+    """Texts with the anchors they share, cut around these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, list, list] = ([], [], [])
+        size = 0
+        for batch in batches:
+            for row in zip(batch["place"], batch["body"], batch["anchors"], strict=True):
+                for column, value in zip(held, (row[0].as_py(), row[1].as_py(), row[2].values), strict=True):
+                    column.append(value)
+                size += len(held[1][-1])
+                if size >= SLICE:
+                    yield _cut(*held, length)
+                    held, size = ([], [], []), 0
+        if held[0]:
+            yield _cut(*held, length)
+
+    return run
+
+
 def _matches(length: int):
     """Repeated strings among pieces sorted by anchor; all pieces of an anchor are looked at together."""
 
@@ -254,12 +312,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     same = Window.partitionBy("hash", F.when(~F.col("asks"), F.col("place")), F.when(~F.col("asks"), F.col("start")))
     shared = anchors.select("*", F.min("place").over(same).alias("low"), F.max("place").over(same).alias("high")).where("known or low < high")
     listed = settled(shared.groupBy("place").agg(F.collect_list(F.struct("start", "lead", "strings")).alias("anchors")), folder, "anchors")
-    part = lambda start, size: F.substring("body", (start + 1).cast("int"), size.cast("int"))
-    cut = lambda x: F.struct(
-        F.xxhash64(part(x["start"] + x["lead"], F.lit(ANCHOR))).alias("hash"), x["start"].alias("start"), x["lead"].alias("lead"),
-        x["strings"].alias("strings"), part(x["start"], x["strings"] + length - 1).alias("piece"),
-    )
-    pieces = texts.join(listed, "place").select("place", F.explode(F.transform("anchors", cut)).alias("p")).select("place", "p.*")
+    pieces = texts.select("place", "body").join(listed, "place").mapInArrow(_pieces(length), PIECES)
     found = pieces.repartition("hash").sortWithinPartitions("hash").mapInArrow(_matches(length), REPEATS)
 
     before = Window.partitionBy("place").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
