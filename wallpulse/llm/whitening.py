@@ -11,11 +11,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.mllib.linalg.distributed import BlockMatrix
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from .storage import new_folder, written
@@ -45,6 +44,23 @@ def _indexed(vectors: DataFrame, folder: str) -> DataFrame:
     return placed.withColumn("task", task).join(F.broadcast(firsts), "task").select("x", (F.col("first") + inside).alias("at"))
 
 
+def _centred(fit: DataFrame, means: list[float], n: int, folder: str) -> BlockMatrix:
+    """The vectors less their means, as a matrix in blocks of rows."""
+    width = len(means)
+
+    def block(rows: pa.Table) -> pa.Table:
+        x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)[np.argsort(rows["at"].to_numpy())]
+        return pa.table({"block": rows["block"][:1], "entries": [(x - means).tobytes()]})
+
+    blocks = fit.withColumn("block", F.floor(F.col("at") / BLOCK_ROWS)).groupBy("block").applyInArrow(block, "block long, entries binary")
+
+    def matrix(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
+        entries = np.frombuffer(row.entries)
+        return (row.block, 0), DenseMatrix(len(entries) // width, width, entries, isTransposed=True)
+
+    return BlockMatrix(written(blocks, folder, "blocks").rdd.map(matrix), BLOCK_ROWS, width, n, width)
+
+
 def _scatter(rows: BlockMatrix, width: int) -> np.ndarray:
     """The transposed matrix times the matrix.
 
@@ -93,9 +109,7 @@ def whiten(embeddings: DataFrame, vector: str, components: int = 4, steps: int =
 
     fit = _indexed(rows.select("x").distinct(), folder)
     n, *sums = fit.agg(F.count("*"), *[F.sum(F.get("x", F.lit(i))) for i in range(width)]).first()
-    means = F.array(*[F.lit(s / n) for s in sums])
-    centred = fit.select(F.col("at").alias("index"), array_to_vector(F.zip_with("x", means, lambda x, m: x - m)).alias("vector"))
-    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, width).toBlockMatrix(BLOCK_ROWS, width)
+    matrix = _centred(fit, [s / n for s in sums], n, folder)
 
     scatter = _scatter(matrix, width)
     values, vectors = _components(scatter, n, components)
