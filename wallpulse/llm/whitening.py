@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, Row
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .storage import new_folder, written
 
-#: Rows of a matrix block: 4 MB for vectors of 64 entries.
-BLOCK_ROWS = 8192
+#: Entries of a matrix block: 256 kB, as the JVM's collector is slow with many larger objects.
+BLOCK_ENTRIES = 32_768
 RESULT = "x array<long>, n long, deviation decimal(38,0), whitened array<double>, explained array<double>, identity_error double"
 
 
@@ -44,33 +45,32 @@ def _indexed(vectors: DataFrame, folder: str) -> DataFrame:
     return placed.withColumn("task", task).join(F.broadcast(firsts), "task").select("x", (F.col("first") + inside).alias("at"))
 
 
-def _centred(fit: DataFrame, means: list[float], n: int, folder: str) -> BlockMatrix:
-    """The vectors less their means, as a matrix in blocks of rows."""
+def _centred(fit: DataFrame, means: list[float], height: int, folder: str) -> RDD:
+    """The vectors less their means, as numbered matrix blocks of ``height`` rows."""
     width = len(means)
 
     def block(rows: pa.Table) -> pa.Table:
         x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)[np.argsort(rows["at"].to_numpy())]
         return pa.table({"block": rows["block"][:1], "entries": [(x - means).tobytes()]})
 
-    blocks = fit.withColumn("block", F.floor(F.col("at") / BLOCK_ROWS)).groupBy("block").applyInArrow(block, "block long, entries binary")
-
-    def matrix(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
+    def matrix(row: Row) -> tuple[int, DenseMatrix]:
         entries = np.frombuffer(row.entries)
-        return (row.block, 0), DenseMatrix(len(entries) // width, width, entries, isTransposed=True)
+        return row.block, DenseMatrix(len(entries) // width, width, entries, isTransposed=True)
 
-    return BlockMatrix(written(blocks, folder, "blocks").rdd.map(matrix), BLOCK_ROWS, width, n, width)
+    blocks = fit.withColumn("block", F.floor(F.col("at") / height)).groupBy("block").applyInArrow(block, "block long, entries binary")
+    return written(blocks, folder, "blocks").rdd.map(matrix)
 
 
-def _scatter(rows: BlockMatrix, width: int) -> np.ndarray:
+def _scatter(blocks: RDD, height: int, width: int, n: int) -> np.ndarray:
     """The transposed matrix times the matrix.
 
     A product has one task per block of its result, and this one has a single block. The row
     blocks are therefore dealt over the columns of a wider matrix: its product has their
     partial sums on the diagonal, each made by a task of its own.
     """
-    lanes = max(1, min(rows.numRows() // BLOCK_ROWS + 1, rows.blocks.getNumPartitions()))
-    dealt = rows.blocks.map(lambda b: ((b[0][0], b[0][0] % lanes), b[1]))
-    wide = BlockMatrix(dealt, BLOCK_ROWS, width, rows.numRows(), lanes * width)
+    lanes = blocks.getNumPartitions()
+    wide = BlockMatrix(blocks.map(lambda b: ((b[0], b[0] % lanes), b[1])), height, width, n, lanes * width)
+    wide.persist(StorageLevel.MEMORY_AND_DISK)
     parts = wide.transpose().multiply(wide).blocks
     return parts.map(lambda b: b[1].toArray()).treeReduce(np.add)
 
@@ -109,15 +109,18 @@ def whiten(embeddings: DataFrame, vector: str, components: int = 4, steps: int =
 
     fit = _indexed(rows.select("x").distinct(), folder)
     n, *sums = fit.agg(F.count("*"), *[F.sum(F.get("x", F.lit(i))) for i in range(width)]).first()
-    matrix = _centred(fit, [s / n for s in sums], n, folder)
+    height = max(1, BLOCK_ENTRIES // width)
+    blocks = _centred(fit, [s / n for s in sums], height, folder)
 
-    scatter = _scatter(matrix, width)
+    scatter = _scatter(blocks, height, width, n)
     values, vectors = _components(scatter, n, components)
     varied = values > 1e-12 * max(values[0], 1e-300)
     whitening = np.where(varied, vectors / np.sqrt(np.where(varied, values, 1)), 0)
     right = spark.sparkContext.parallelize([((0, 0), DenseMatrix(*whitening.shape, whitening.ravel(order="F")))], 1)
+    matrix = BlockMatrix(blocks.map(lambda b: ((b[0], 0), b[1])), height, width, n, width)
+    matrix.persist(StorageLevel.MEMORY_AND_DISK)
     projected = matrix.multiply(BlockMatrix(right, width, whitening.shape[1])).blocks.flatMap(
-        lambda b: ((b[0][0] * BLOCK_ROWS + k, row) for k, row in enumerate(b[1].toArray().tolist()))
+        lambda b: ((b[0][0] * height + k, row) for k, row in enumerate(b[1].toArray().tolist()))
     )
     entries = [F.when(F.lit(bool(v)), F.get("p", F.lit(k))) for k, v in enumerate(varied)]
     found = written(
