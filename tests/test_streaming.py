@@ -1,21 +1,23 @@
-"""Streaming semantics: the late-row rule, final windows, restart, polling, and the batch replay of a stream."""
+"""Streams: late rows, closed windows, stops and restarts, polling, and what a batch writes."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 import random
-from collections import Counter
+
+import pytest
 
 from tests.lakes import event, write_files
-from wallpulse.plans import replay
+from wallpulse.schema import KEY
 from wallpulse.sinks.store import CollectionStore
 from wallpulse.sources.lake import stream_events
+from wallpulse.sources.landing import land
 from wallpulse.streaming import jobs as streams
+from wallpulse.streaming.jobs import Late
 
 D = dt.datetime(2021, 6, 30, 10, 0, 0)
-WINDOW_KEY = ["brand", "wall_id", "wallgroup_id", "campaign_id", "window_start"]
-COLS = ["window_start", "brand", "wall_id", "wallgroup_id", "campaign_id", "impressions"]
+COUNTS = {"impressions": "wall-impression"}
 
 
 def at(minutes: int, seconds: int = 0) -> dt.datetime:
@@ -32,96 +34,122 @@ def four_files():
     ]
 
 
-def _run(spark, lake, folder, size, delay):
-    """Two-minute (or ``size``) window counts kept in a collection, one file per micro-batch."""
+def begin(spark, lake, folder, late, files=1, **options):
+    events = stream_events(spark, lake, max_files_per_trigger=files)
     store = CollectionStore(spark, os.path.join(folder, "store"))
-    counts = streams.window_counts(stream_events(spark, lake, max_files_per_trigger=1), size, watermark=delay)
-    q = streams.upsert_stream(counts, store, "w", WINDOW_KEY, os.path.join(folder, "ckpt"), late_after=delay)
-    streams.run_to_end(q)
-    return store
+    query = streams.keep_counts(events, store, "open", os.path.join(folder, "ckpt"), COUNTS, late.size, late=late, **options)
+    return store, query
 
 
-def _short(df):
-    return sorted((r.window_start.strftime("%H:%M"), r.impressions) for r in df.collect())
+def counts_of(spark, lake, folder, late, files=1):
+    """Windows emitted, and those still open."""
+    store, query = begin(spark, lake, folder, late, files, final="final")
+    streams.run_to_end(query)
+    return rows_of(store.read("final")), rows_of(streams.read_counts(store, "open", COUNTS))
 
 
-def test_final_windows_with_zero_delay(spark, scratch_dir):
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, four_files())
-    store = _run(spark, lake, scratch_dir, "2 minutes", "0 seconds")
-    assert _short(streams.final_windows(store, "w")) == [("10:00", 2), ("10:04", 1)]
-    # Every window kept so far, including the one the watermark has not closed.
-    assert _short(store.read("w")) == [("10:00", 2), ("10:04", 1), ("10:06", 1)]
+def rows_of(df):
+    return sorted((tuple(r[c] for c in ("window_start", *KEY, "impressions")) for r in df.collect()), key=str)
 
 
-def test_final_windows_with_twenty_second_delay(spark, scratch_dir):
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, four_files())
-    store = _run(spark, lake, scratch_dir, "2 minutes", "20 seconds")
-    assert _short(streams.final_windows(store, "w")) == [("10:00", 2)]
+def short(rows):
+    return [(r[0].strftime("%H:%M"), r[-1]) for r in rows]
+
 
+def expected(files, late: Late):
+    """Plain loop over the files: kept counts, and those of closed windows."""
+    size = dt.timedelta(minutes=int(late.size.split()[0]))
+    delay, greatest, kept = dt.timedelta(seconds=late.delay_seconds), None, {}
+    for rows in files:
+        rows = [r for r in rows if r["event_type"] == "wall-impression"]
+        for r in rows:
+            t = r["event_time"].replace(tzinfo=None)
+            start = dt.datetime(1970, 1, 1) + (t - dt.datetime(1970, 1, 1)) // size * size
+            if greatest is None or start + size > greatest - delay:
+                key = (start, *[r[c] for c in KEY])
+                kept[key] = kept.get(key, 0) + 1
+        greatest = max([t for t in [greatest] if t] + [r["event_time"].replace(tzinfo=None) for r in rows], default=None)
+    every = sorted(((*k, n) for k, n in kept.items()), key=str)
+    return every, [r for r in every if r[0] + size <= greatest - delay]
 
-def test_restart_on_same_checkpoint_adds_nothing(spark, scratch_dir):
+
+def test_windows_are_emitted_once_closed(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, four_files())
-    first = _short(streams.final_windows(_run(spark, lake, scratch_dir, "2 minutes", "0 seconds"), "w"))
-    again = _short(streams.final_windows(_run(spark, lake, scratch_dir, "2 minutes", "0 seconds"), "w"))
-    assert again == first
+    assert short(counts_of(spark, lake, f"{scratch_dir}/a", Late("2 minutes"))[0]) == [("10:00", 2), ("10:04", 1)]
+    assert short(counts_of(spark, lake, f"{scratch_dir}/b", Late("2 minutes", 20))[0]) == [("10:00", 2)]
+    again = counts_of(spark, lake, f"{scratch_dir}/a", Late("2 minutes"))
+    assert short(again[0]) == [("10:00", 2), ("10:04", 1)]
 
 
-def test_stop_and_resume_matches_uninterrupted_run(spark, scratch_dir):
-    files = four_files()
-    whole, part = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "part")
-    write_files(whole, files)
-    expected = _short(streams.final_windows(_run(spark, whole, os.path.join(scratch_dir, "a"), "2 minutes", "0 seconds"), "w"))
-    # Stop after the second file, then restart once the other files have landed.
-    write_files(part, files[:2])
-    _run(spark, part, os.path.join(scratch_dir, "b"), "2 minutes", "0 seconds")
-    write_files(part, files[2:], start_index=2)
-    store = _run(spark, part, os.path.join(scratch_dir, "b"), "2 minutes", "0 seconds")
-    assert _short(streams.final_windows(store, "w")) == expected
-
-
-def _random_files(seed: int, n_files: int = 10):
+def random_files(seed: int, n_files: int):
     rng = random.Random(seed)
-    files = []
-    arrival = D
+    files, arrival = [], D
     keys = [("acme", "w1", "g1", "c1"), ("bolt", "w2", "g1", None), (None, "w3", "g2", "c2")]
     for i in range(n_files):
         arrival += dt.timedelta(minutes=rng.randint(1, 4))
         rows = []
-        for _ in range(rng.randint(0, 4)):
-            lag = rng.choice([0, 5, 30, 90, 200, 400])
-            t = arrival - dt.timedelta(seconds=lag + rng.randint(0, 59))
+        for _ in range(rng.randint(1, 4)):
+            t = arrival - dt.timedelta(seconds=rng.choice([0, 5, 30, 90, 200, 400]) + rng.randint(0, 59))
             t = t.replace(microsecond=rng.choice([0, 250_000]))
-            et = rng.choice(["wall-impression"] * 4 + ["post-click"])
-            rows.append(event(t, key=rng.choice(keys), event_type=et, arrived=arrival, source=f"f{i:03d}"))
-        if rows:
-            files.append(rows)
+            kind = rng.choice(["wall-impression"] * 4 + ["post-click"])
+            rows.append(event(t, key=rng.choice(keys), event_type=kind, arrived=arrival, source=f"f{i:03d}"))
+        files.append(rows)
     return files
 
 
-def _compare(spark, seed, n_files, size, delay_text, delay_s, scratch_dir):
-    lake = os.path.join(scratch_dir, "lake")
-    write_files(lake, _random_files(seed, n_files))
-    store = _run(spark, lake, scratch_dir, size, delay_text)
-    table = spark.read.parquet(lake)
-    kept = replay.kept_window_counts(table, size, delay_s).select(*COLS)
-    final = replay.final_window_counts(table, size, delay_s).select(*COLS)
-    assert Counter(map(tuple, store.read("w").select(*COLS).collect())) == Counter(map(tuple, kept.collect()))
-    assert Counter(map(tuple, streams.final_windows(store, "w").select(*COLS).collect())) == Counter(map(tuple, final.collect()))
-
-
-def test_live_stream_equals_replay_zero_delay(spark, scratch_dir):
-    _compare(spark, 7, 10, "2 minutes", "0 seconds", 0, scratch_dir)
-
-
-def test_live_stream_equals_replay_with_delay_and_null_keys(spark, scratch_dir):
-    _compare(spark, 11, 14, "2 minutes", "20 seconds", 20, scratch_dir)
-
-
-def test_live_stream_equals_replay_long_windows(spark, scratch_dir):
-    _compare(spark, 5, 16, "10 minutes", "0 seconds", 0, scratch_dir)
+@pytest.mark.parametrize("files_per_batch", [1, 7, 100])
+@pytest.mark.parametrize("late", [Late("2 minutes"), Late("10 minutes", 20)])
+def test_result_is_the_same_however_many_files_a_batch_takes(spark, scratch_dir, files_per_batch, late):
+    files = random_files(7, 16)
+    write_files(f"{scratch_dir}/lake", files)
+    every, closed = expected(files, late)
+    store, query = begin(spark, f"{scratch_dir}/lake", f"{scratch_dir}/all", late, files_per_batch)
+    streams.run_to_end(query)
+    assert rows_of(streams.read_counts(store, "open", COUNTS)) == every
+    assert counts_of(spark, f"{scratch_dir}/lake", f"{scratch_dir}/closed", late, files_per_batch)[0] == closed
+
+
+def test_stops_leave_the_emitted_windows_as_they_are(spark, scratch_dir):
+    files, late = random_files(3, 12), Late("2 minutes")
+    write_files(f"{scratch_dir}/lake", files)
+    for batch in (1, 4):
+        store, query = begin(spark, f"{scratch_dir}/lake", scratch_dir, late, final="final")
+        streams.run_until(query, store, "open", batch)
+        assert store.last_batch("open") >= batch
+    assert counts_of(spark, f"{scratch_dir}/lake", scratch_dir, late)[0] == expected(files, late)[1]
+
+
+def test_a_run_that_dies_between_two_writes_makes_up_for_the_second(spark, scratch_dir, monkeypatch):
+    files, late = random_files(5, 6), Late("2 minutes")
+    write_files(f"{scratch_dir}/lake", files)
+    whole, calls = streams._close_windows, []
+
+    def dying(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("killed")
+        return whole(*args)
+
+    monkeypatch.setattr(streams, "_close_windows", dying)
+    with pytest.raises(Exception, match="killed"):
+        counts_of(spark, f"{scratch_dir}/lake", scratch_dir, late)
+    assert counts_of(spark, f"{scratch_dir}/lake", scratch_dir, late)[0] == expected(files, late)[1]
+
+
+def test_days_without_new_rows_are_never_written_again(spark, scratch_dir):
+    days = [dt.datetime(2021, 6, 1) + dt.timedelta(hours=12 * k) for k in range(10)]
+    write_files(f"{scratch_dir}/lake", [[event(t, source=f"f{k}")] for k, t in enumerate(days)])
+    store = CollectionStore(spark, f"{scratch_dir}/store", max_deltas=1)
+    events = stream_events(spark, f"{scratch_dir}/lake", max_files_per_trigger=1)
+    streams.run_to_end(streams.keep_counts(events, store, "w", f"{scratch_dir}/ckpt", COUNTS, "20 minutes"))
+    written = {}
+    for folder in os.listdir(store.path("w")):
+        for day in os.listdir(os.path.join(store.path("w"), folder)):
+            if day.startswith("day="):
+                written[day] = written.get(day, 0) + 1
+    assert len(written) == 5 and set(written.values()) == {3}  # two batches, and once to fold them
+    assert sum(r.impressions for r in streams.read_counts(store, "w", COUNTS).collect()) == 10
 
 
 def test_polling_stream_picks_up_files_as_they_land(spark, scratch_dir):
@@ -129,14 +157,26 @@ def test_polling_stream_picks_up_files_as_they_land(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     write_files(lake, files[:2])
     store = CollectionStore(spark, os.path.join(scratch_dir, "store"))
-    counts = streams.running_counts(stream_events(spark, lake))
-    key = ["brand", "wall_id", "wallgroup_id", "campaign_id"]
-    q = streams.upsert_stream(counts, store, "running", key, os.path.join(scratch_dir, "ckpt"), once=False, poll="1 second")
+    query = streams.keep_counts(stream_events(spark, lake), store, "running", f"{scratch_dir}/ckpt", COUNTS, once=False, poll="1 second")
+    total = lambda: [r.impressions for r in streams.read_counts(store, "running", COUNTS).collect()]
     try:
-        q.processAllAvailable()
-        assert [r.impressions for r in store.read("running").collect()] == [3]
+        query.processAllAvailable()
+        assert total() == [3]
         write_files(lake, files[2:], start_index=2)
-        q.processAllAvailable()
-        assert [r.impressions for r in store.read("running").collect()] == [5]
+        query.processAllAvailable()
+        assert total() == [5]
     finally:
-        q.stop()
+        query.stop()
+
+
+def test_landed_files_keep_source_files_whole_and_in_order(spark, scratch_dir):
+    files = random_files(9, 30)
+    table = f"{scratch_dir}/table"
+    write_files(table, [files[k] for k in range(29, -1, -1) if k < 20])
+    lake = f"{scratch_dir}/lake"
+    land(spark.read.parquet(table), lake)
+    write_files(table, files[20:], start_index=20)
+    land(spark.read.parquet(table), lake)
+    paths = [os.path.join(d, f) for d, _, fs in os.walk(lake) for f in fs if f.endswith(".parquet")]
+    sources = [sorted({r.source_file for r in spark.read.parquet(p).collect()}) for p in sorted(paths, key=os.path.getmtime)]
+    assert [s for part in sources for s in part] == [f"f{k:03d}" for k in range(30)]

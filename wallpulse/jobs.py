@@ -450,47 +450,12 @@ def export_wall_impressions_by_day(spark: SparkSession, root: str) -> DataFrame:
     return store.read("wall_impressions_by_day").select(*rows.columns)
 
 
-# -- streams, as the one-file-per-micro-batch stream would end ----------------
-def _replayed(spark: SparkSession, root: str, collection: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    store = collection_store(spark, root)
-    store.replace(collection, documents.keyed_documents(rows, key))
-    return store.read(collection).select(*rows.columns)
-
-
-def wall_stream_10_days(spark: SparkSession, root: str) -> DataFrame:
-    """Per-instant wall impressions in ten-day windows, zero-delay watermark, files in arrival order.
-
-    Computed with the batch replay of the stream (``wallpulse.plans.replay``)
-    and stored in ``streamingPLEASE``; ``wallpulse.streaming`` runs the
-    same report as a live stream.
-    """
-    rows = replay.kept_instant_counts(_events(spark, root), "10 days", 0)
-    return _replayed(spark, root, "streamingPLEASE", rows, list(metrics.KEY) + ["event_time"])
-
-
-def wall_stream_2_minutes(spark: SparkSession, root: str) -> DataFrame:
-    """Two-minute windows emitted once final under a zero-delay watermark (append mode)."""
-    rows = replay.final_window_counts(_events(spark, root), "2 minutes", 0)
-    return _replayed(spark, root, "wall_stream_2_minutes", rows, list(metrics.KEY) + ["window_start"])
-
-
-def resume_wall_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The two-minute stream's output, which a stop and restart on its checkpoint must reproduce."""
-    return replay.final_window_counts(_events(spark, root), "2 minutes", 0)
-
-
+# -- what a stream would drop ----------------------------------------------------
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Per file, wall impressions a 20-second watermark drops from two-minute windows."""
     return replay.late_rows_per_file(_events(spark, root), "2 minutes", 20)
 
 
-def stream_wall_impressions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """20-minute window counts kept current by key under a zero-delay watermark."""
-    rows = replay.kept_window_counts(_events(spark, root), "20 minutes", 0)
-    rows = rows.select(*metrics.KEY, "window_start", "window_end", "impressions")
-    return _replayed(spark, root, "stream_wall_impressions", rows, list(metrics.KEY) + ["window_start"])
-
-
 # -- building blocks, each over a whole table ----------------------------------
 def filter_event_type(spark: SparkSession, root: str) -> DataFrame:
     return blocks.events_of_type(_events(spark, root), "wall-impression")

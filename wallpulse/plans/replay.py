@@ -17,24 +17,25 @@ given watermark would drop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallpulse.operators.windows import tumble, window_bounds
 from wallpulse.schema import KEY, WALL_IMPRESSION
 
 
-def _counted(events: DataFrame) -> F.Column:
-    """Rows the wall impression streams count: exact type, with an event time."""
-    return (F.col("event_type") == WALL_IMPRESSION) & F.col("event_time").isNotNull()
+def _counted(event_types: tuple[str, ...] = (WALL_IMPRESSION,)) -> Column:
+    """Rows a stream counts: exact type, with an event time."""
+    return F.col("event_type").isin(*event_types) & F.col("event_time").isNotNull()
 
 
-def file_watermarks(events: DataFrame, counted: F.Column, delay_seconds: int = 0) -> DataFrame:
+def file_watermarks(events: DataFrame, counted: Column, delay_seconds: int = 0, seen: int | None = None) -> DataFrame:
     """Per ``source_file``: the watermark in force when the file's batch runs (NULL for the first).
 
     Files are ordered by their latest ``arrived_at`` over all their rows, ties
     by ``source_file``.  Only rows where ``counted`` holds (the stream's
-    input after its filters) move the watermark.
+    input after its filters) move the watermark. ``seen`` is the greatest event
+    time (microseconds) in files before these.
     """
     files = events.groupBy("source_file").agg(
         F.max("arrived_at").alias("_ord"),
@@ -48,15 +49,17 @@ def file_watermarks(events: DataFrame, counted: F.Column, delay_seconds: int = 0
     across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before_bucket", F.max("_bmax").over(across))
     files = files.join(buckets.select("_bucket", "_before_bucket"), "_bucket", "left")
-    before = F.greatest(F.col("_before_in_bucket"), F.col("_before_bucket"))
+    before = F.greatest("_before_in_bucket", "_before_bucket", F.lit(seen).cast("long"))
     wm = F.timestamp_micros(before - F.lit(delay_seconds * 1_000_000))
     return files.select("source_file", wm.alias("watermark"))
 
 
-def with_lateness(events: DataFrame, size: str, delay_seconds: int = 0) -> DataFrame:
-    """Counted rows with ``late``: their window ends at or before their batch's watermark."""
-    marks = file_watermarks(events, _counted(events), delay_seconds)
-    rows = events.where(_counted(events))
+def with_lateness(
+    events: DataFrame, size: str, delay_seconds: int = 0, event_types: tuple[str, ...] = (WALL_IMPRESSION,), seen: int | None = None
+) -> DataFrame:
+    """Counted rows with ``late``: their window ends at or before their file's watermark."""
+    marks = file_watermarks(events, _counted(event_types), delay_seconds, seen)
+    rows = events.where(_counted(event_types))
     rows = rows.join(marks, "source_file", "left").withColumn("_w", tumble("event_time", size))
     late = F.coalesce(F.col("_w.end") <= F.col("watermark"), F.lit(False))
     return rows.withColumn("late", late)
@@ -83,7 +86,7 @@ def final_window_counts(events: DataFrame, size: str, delay_seconds: int = 0) ->
     batch the watermark is the greatest event time of all rows less the
     delay, and later windows are never emitted.
     """
-    rows = events.where(_counted(events))
+    rows = events.where(_counted())
     final = rows.select((F.max(F.unix_micros("event_time")) - F.lit(delay_seconds * 1_000_000)).alias("m")).scalar()
     counts = kept_window_counts(events, size, delay_seconds)
     counts = counts.where(F.unix_micros("window_end") <= final)

@@ -1,28 +1,27 @@
-"""Streaming versions of the wall impression and CTR reports, and of feed ingestion.
-
-Every job is a ``readStream`` -> transformations -> ``writeStream`` query with
-a checkpoint location, so a restart resumes from the last committed
-micro-batch: files already read are not read again, aggregation state and
-the watermark are restored.  Results go to a collection store through
-``foreachBatch``; writes are keyed by document id and skip a batch id that is
-already committed, so a replayed micro-batch changes nothing.
-
-Triggers: ``once=True`` processes the files present and stops
-(``availableNow``); otherwise the folder is polled every ``poll`` (10 s).
-
-Event-time state is bounded by watermarks where the report allows dropping
-late rows; the late-row rule itself is applied exactly in the sink (see
-``upsert_stream``).  Reports that must not drop anything (running counts, CTR per
-day, per-instant daily counts) keep their state for as long as the stream
-runs; the state lives in the checkpoint (RocksDB where configured), not in
-memory.
+"""Counts and tables that streams keep current.
+
+Each job is a ``readStream`` query with a checkpoint, whose micro-batches are added to a
+collection. A batch's counts are written beside the earlier ones and summed up when read, so
+a batch never reads or rewrites what came before it. Spark replays a batch that was cut
+short, and the collection skips a batch it already has: stops and restarts neither lose nor
+repeat a row.
+
+Late rows are dropped by one rule, whatever the number of files in a batch. Files are taken
+in order of arrival, and a row is late if its window ended at or before the greatest event
+time in all earlier files. That time is kept in the collection, in the commit that adds the batch.
+
+With ``once=True`` a job processes the files present and stops; otherwise it looks for new
+ones every ``poll``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,203 +29,169 @@ from wallpulse.functions.decode import STATUS_BAD, STATUS_EVENT, decode_lines
 from wallpulse.operators.filters import of_type, with_event_time
 from wallpulse.operators.windows import tumble, window_bounds
 from wallpulse.plans.feed import DECODED_COLUMNS, LINE_COLUMNS, with_folder
-from wallpulse.schema import KEY, PRODUCT_CLICK, PRODUCT_IMPRESSION, WALL_IMPRESSION
-from wallpulse.sinks.documents import keyed_documents
+from wallpulse.plans.replay import with_lateness
+from wallpulse.schema import KEY
 from wallpulse.sinks.store import CollectionStore
 
 POLL = "10 seconds"
+DAY = "day"
+#: Greatest event time so far, in microseconds since 1970, among a collection's facts.
+GREATEST = "greatest_event_us"
 
 
-def instant_counts(events: DataFrame, size: str, watermark: str | None = "0 seconds") -> DataFrame:
-    """Wall impressions per KEY and exact instant, grouped inside tumbling windows of ``size``.
+@dataclass(frozen=True)
+class Late:
+    """Windows that close: rows for one that ended ``delay_seconds`` before the latest event are dropped."""
 
-    The window bounds state under a watermark; grouping by the instant's
-    epoch milliseconds (not the event-time column itself, which a
-    watermarked stream allows only once) keeps the instant.  The window end
-    and the greatest event time ride along (``_window_end``, ``_max_ms``)
-    for the sink's late-row rule (see ``upsert_stream``).
-    """
-    rows = with_event_time(of_type(events, WALL_IMPRESSION))
-    if watermark is not None:
-        rows = rows.withWatermark("event_time", watermark)
-    agg = rows.groupBy(tumble("event_time", size).alias("window"), *KEY, F.unix_millis("event_time").alias("_ms")).agg(
-        F.count(F.lit(1)).alias("impressions")
-    )
-    return agg.select(
-        *KEY,
-        F.lit(WALL_IMPRESSION).alias("event_type"),
-        F.timestamp_millis("_ms").alias("event_time"),
-        "impressions",
-        F.col("window.end").alias("_window_end"),
-        F.col("_ms").alias("_max_ms"),
-    )
-
-
-def window_counts(events: DataFrame, size: str, watermark: str | None = "0 seconds") -> DataFrame:
-    """Wall impressions per tumbling window and KEY, with window bounds.
-
-    ``_window_end`` and ``_max_ms`` (the window's greatest event time) ride
-    along for the sink's late-row rule (see ``upsert_stream``).
-    """
-    rows = with_event_time(of_type(events, WALL_IMPRESSION))
-    if watermark is not None:
-        rows = rows.withWatermark("event_time", watermark)
-    agg = rows.groupBy(tumble("event_time", size).alias("window"), *KEY).agg(
-        F.count(F.lit(1)).alias("impressions"), F.max(F.unix_millis("event_time")).alias("_max_ms")
-    )
-    out = window_bounds(agg)
-    return out.select(
-        "window_start",
-        "window_end",
-        *KEY,
-        F.lit(WALL_IMPRESSION).alias("event_type"),
-        "impressions",
-        F.col("window_end").alias("_window_end"),
-        "_max_ms",
-    )
-
-
-def running_counts(events: DataFrame) -> DataFrame:
-    """Running wall impressions per KEY, no window; the event time plays no part."""
-    agg = of_type(events, WALL_IMPRESSION).groupBy(*KEY).agg(F.count(F.lit(1)).alias("impressions"))
-    return agg.select(*KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "impressions")
-
-
-def rate_counts(events: DataFrame, size: str = "1 day") -> DataFrame:
-    """Product clicks, impressions and CTR per KEY and window, in one stateful aggregate."""
-    rows = with_event_time(of_type(events, PRODUCT_CLICK, PRODUCT_IMPRESSION))
-    agg = rows.groupBy(*KEY, tumble("event_time", size).alias("window")).agg(
-        F.count_if(F.col("event_type") == PRODUCT_CLICK).alias("clicks"),
-        F.count_if(F.col("event_type") == PRODUCT_IMPRESSION).alias("impressions"),
-    )
-    out = window_bounds(agg)
-    ctr = F.when(F.col("impressions") != 0, F.col("clicks").cast("double") / F.col("impressions").cast("double"))
-    return out.select(*KEY, "window_start", "window_end", "clicks", "impressions", ctr.alias("ctr"))
-
-
-def _start(df: DataFrame, mode: str, checkpoint: str, handler: Callable[[DataFrame, int], None], once: bool, poll: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=poll)
-    return writer.start()
-
-
-_RULE_COLUMNS = ("_window_end", "_max_ms")
-
-
-def _delay_ms(delay: str) -> int:
-    amount, unit = delay.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
-
-
-def upsert_stream(
-    df: DataFrame,
+    size: str
+    delay_seconds: int = 0
+
+
+def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], once: bool, poll: str) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=poll)).start()
+
+
+# -- counts --------------------------------------------------------------------
+def counted(events: DataFrame, counts: dict[str, str], size: str | None = None, instants: bool = False) -> DataFrame:
+    """Events per KEY and, if given, window or exact instant: a column for each entry of ``counts`` (name to event type)."""
+    by: list[str | Column] = list(KEY)
+    if instants:
+        by.append("event_time")
+    elif size:
+        by.append(tumble("event_time", size).alias("window"))
+    numbers = [F.count_if(F.col("event_type") == kind).alias(name) for name, kind in counts.items()]
+    out = of_type(events, *counts.values()).groupBy(*by).agg(*numbers)
+    if size and not instants:
+        out = window_bounds(out)
+    return out.select(*[c for c in out.columns if c not in counts], *counts)
+
+
+def totals(parts: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """One row per key from the counts of many batches."""
+    keys = [c for c in parts.columns if c not in counts]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    """The UTC day a row is stored under; rows without a time are spread by their key."""
+    time = next((c for c in ("window_start", "event_time") if c in rows.columns), None)
+    return rows.withColumn(DAY, F.to_date(time).cast("string") if time else F.pmod(F.xxhash64(*KEY), F.lit(16)).cast("string"))
+
+
+def keep_counts(
+    events: DataFrame,
     store: CollectionStore,
-    collection: str,
-    key: list[str],
+    name: str,
     checkpoint: str,
-    mode: str = "update",
+    counts: dict[str, str],
+    size: str | None = None,
+    instants: bool = False,
+    late: Late | None = None,
+    final: str | None = None,
     once: bool = True,
     poll: str = POLL,
-    late_after: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``collection`` current: each micro-batch upserts its rows by result key.
-
-    A document's id is a digest of ``key``, so a key never has two documents,
-    and a batch id already committed is skipped.
-
-    With ``late_after`` (the watermark delay of a windowed count) the sink
-    applies the late-row rule exactly: the watermark of a batch is the
-    greatest event time of all earlier batches less the delay, kept with the
-    collection's commits, and a window that ended at or before it is not
-    written.  Spark's watermark only promises to keep on-time rows; a late
-    row can still reach a window's state (and, after the state was evicted,
-    restart it at a partial count), so without this rule a finished count
-    could be overwritten.
+    """Keep the counts of a stream of events in the collection ``name``; read them with ``read_counts``.
+
+    Without ``late`` no row is dropped. With ``final``, every window goes to the collection of that
+    name once no further row can count in it, and its counts are then dropped from ``name``.
     """
-    delay = _delay_ms(late_after) if late_after is not None else None
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_batch(collection)
-        if last is not None and last >= batch_id:
-            return
-        if delay is None or "_window_end" not in batch.columns:
-            rows = batch.drop(*[c for c in _RULE_COLUMNS if c in batch.columns])
-            store.upsert(collection, keyed_documents(rows, key), batch=batch_id)
-            return
-        seen = store.meta(collection).get("max_event_ms")
-        batch = batch.persist()
-        try:
-            newest = batch.agg(F.max("_max_ms")).first()[0]
-            kept = batch
-            if seen is not None:
-                kept = batch.where(F.unix_millis("_window_end") > F.lit(seen - delay))
-            known = [v for v in (seen, newest) if v is not None]
-            highest = max(known) if known else None
-            docs = keyed_documents(kept.drop(*_RULE_COLUMNS), key)
-            store.upsert(collection, docs, batch=batch_id, meta={"max_event_ms": highest, "delay_ms": delay})
-        finally:
-            batch.unpersist()
-
-    return _start(df, mode, checkpoint, handler, once, poll)
-
+        last = store.last_batch(name)
+        if last is None or last < batch_id:
+            facts, rows = store.meta(name), of_type(batch, *counts.values())
+            if size or instants:
+                rows = with_event_time(rows)
+            if late:
+                seen = facts.get(GREATEST)
+                newest = rows.agg(F.max(F.unix_micros("event_time"))).first()[0]
+                facts = {GREATEST: max((t for t in (seen, newest) if t is not None), default=None)}
+                marked = with_lateness(batch, late.size, late.delay_seconds, tuple(counts.values()), seen)
+                rows = marked.where(~F.col("late"))
+            store.append_partitions(name, _with_day(counted(rows, counts, size, instants)), DAY, batch=batch_id, meta=facts)
+            store.fold_partitions(name, lambda parts: totals(parts, counts))
+        if final:
+            _close_windows(store, name, final, counts, late)
+
+    return start(events, checkpoint, handler, once, poll)
+
+
+def _close_windows(store: CollectionStore, name: str, final: str, counts: dict[str, str], late: Late) -> None:
+    """Move the windows that have ended since the last time to the collection ``final``.
+
+    How far that collection has come is its batch number, so windows are added once even if two
+    runs get here at the same time.
+    """
+    greatest = store.meta(name).get(GREATEST)
+    if greatest is None:
+        return
+    until, since = greatest - late.delay_seconds * 1_000_000, store.last_batch(final)
+    if since is None or since < until:
+        end = F.unix_micros("window_end")
+        closed = totals(store.read(name), counts).where((end <= until) & (F.lit(since is None) | (end > F.lit(since or 0))))
+        store.append_partitions(final, closed, DAY, batch=until)
+    started = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=until) - pd.Timedelta(late.size)
+    store.drop_partitions(name, lambda day: day < started.date().isoformat())
 
-def final_windows(store: CollectionStore, collection: str) -> DataFrame:
-    """The windows of a collection kept by ``upsert_stream`` that the watermark has closed.
 
-    This is what an append-mode stream has emitted: each window once, with
-    its final count, and never a window the watermark has not passed.
-    """
-    meta = store.meta(collection)
-    docs = store.read(collection)
-    if meta.get("max_event_ms") is None:
-        return docs.where(F.lit(False))
-    closed = meta["max_event_ms"] - meta.get("delay_ms", 0)
-    return docs.where(F.unix_millis("window_end") <= F.lit(closed))
+def read_counts(store: CollectionStore, name: str, counts: dict[str, str]) -> DataFrame:
+    """The counts so far, a row per key."""
+    return totals(store.read(name), counts).drop(DAY)
 
 
+# -- tables ----------------------------------------------------------------------
 def scan_stream(lines: DataFrame, store: CollectionStore, collection: str, checkpoint: str, once: bool = True, poll: str = POLL) -> StreamingQuery:
     """Copy every line of every new file into ``collection`` exactly once; equal lines each stay."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*LINE_COLUMNS).agg(F.count("*").cast("int").alias("n"))
-        copies = counted.select(*LINE_COLUMNS, F.explode(F.sequence(F.lit(1), "n")).alias("copy"), F.lit(batch_id).alias("batch"))
-        store.upsert(collection, keyed_documents(copies, [*LINE_COLUMNS, "copy", "batch"]), batch=batch_id)
+        store.append_partitions(collection, _by_arrival(batch.select(*LINE_COLUMNS)), DAY, batch=batch_id)
 
-    return _start(lines, "append", checkpoint, handler, once, poll)
+    return start(lines, checkpoint, handler, once, poll)
+
+
+def _by_arrival(rows: DataFrame, root: str = "data-json/") -> DataFrame:
+    """Rows with the day of their file's folder, as ``yyyy-MM-dd``."""
+    return rows.withColumn(DAY, F.translate(F.substring("source_file", len(root) + 1, 10), "/", "-"))
 
 
 def ingest_stream(
     lines: DataFrame,
     store: CollectionStore,
-    events_collection: str,
-    quarantine_collection: str,
+    events: str,
+    bad_lines: str,
     checkpoint: str,
+    counts: dict[str, str] | None = None,
+    size: str | None = None,
+    dashboard: str | None = None,
     once: bool = True,
     poll: str = POLL,
     root: str = "data-json/",
 ) -> StreamingQuery:
-    """Decode new feed files into the event collection and set bad lines aside.
+    """Decode new feed files into the event collection, and set bad lines aside with file and line number.
 
-    Both writes are keyed by (source_file, line_no) and skip replayed batch
-    ids, so a stop and restart neither loses nor repeats rows.
+    With ``dashboard``, that collection also has the ``counts`` of all events per key and window. Each
+    collection notes the batches it has, so a run that dies between two writes makes up for the missing one.
     """
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         decoded = with_folder(decode_lines(batch), root).persist()
+        good = decoded.where(F.col("decode_status") == STATUS_EVENT).select(*DECODED_COLUMNS, "folder")
+        bad = decoded.where(F.col("decode_status") == STATUS_BAD).select(*LINE_COLUMNS, F.col("decode_reason").alias("reason"))
         try:
-            events = decoded.where(F.col("decode_status") == STATUS_EVENT).select(*DECODED_COLUMNS, "folder")
-            bad = decoded.where(F.col("decode_status") == STATUS_BAD).select(
-                *LINE_COLUMNS, F.col("decode_reason").alias("reason")
-            )
-            store.upsert(quarantine_collection, keyed_documents(bad, ["source_file", "line_no"]), batch=batch_id)
-            store.upsert(events_collection, keyed_documents(events, ["source_file", "line_no"]), batch=batch_id)
+            store.append_partitions(bad_lines, _by_arrival(bad, root), DAY, batch=batch_id)
+            store.append_partitions(events, _by_arrival(good, root), DAY, batch=batch_id)
+            if dashboard:
+                store.append_partitions(dashboard, _with_day(counted(with_event_time(good), counts, size)), DAY, batch=batch_id)
+                store.fold_partitions(dashboard, lambda parts: totals(parts, counts))
         finally:
             decoded.unpersist()
 
-    return _start(lines, "append", checkpoint, handler, once, poll)
+    return start(lines, checkpoint, handler, once, poll)
 
 
+# -- running ---------------------------------------------------------------------
 def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
     """Wait for a run-once query to finish and surface its error, if any."""
     query.awaitTermination(timeout_seconds)
@@ -234,3 +199,9 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Non
     if exc is not None:
         raise exc
 
+
+def run_until(query: StreamingQuery, store: CollectionStore, name: str, batch: int) -> None:
+    """Stop a query once the collection has the given batch, in the middle of the next one if need be."""
+    while query.isActive and (store.last_batch(name) is None or store.last_batch(name) < batch):
+        query.awaitTermination(0.1)
+    query.stop()
