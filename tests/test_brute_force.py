@@ -87,15 +87,8 @@ def test_document_writers_round_trip(spark, roots):
     assert spark_rows(docs, ["BRAND", "WALL_ID", "WALLGROUP_ID", "CAMPAIGN_ID", "DATA2", "PRODUCT_CTR29"]) == spark_rows(
         ctr, ["brand", "wall_id", "wallgroup_id", "campaign_id", "event_time", "product_ctr"]
     )
-    pairs = reports.engagement_pairs(ev, "2021-06-29")
-    eng = jobs.write_engagement_docs(spark, root)
-    assert eng.count() == pairs.count()
-    assert spark_rows(eng, ["BRAND", "WALL_ID", "IMPRESSIONS", "CLICKS"]) == spark_rows(
-        pairs, ["brand", "wall_id", "impressions", "clicks"]
-    )
     # Writing the same result again leaves exactly the same documents.
-    again = jobs.write_engagement_docs(spark, root)
-    assert again.count() == pairs.count()
+    assert jobs.write_product_ctr_docs(spark, root).count() == ctr.count()
 
 
 def test_daily_reports_counts_equal_each_report(spark, roots):

@@ -8,6 +8,7 @@ import pytest
 
 from wallpulse.functions.columns import on_day
 from wallpulse.functions.decode import decode_lines
+from wallpulse.plans.recovery import recovered_events
 
 CASES = [
     ('{"BRAND":12,"x":1}', "event", "12"),
@@ -28,6 +29,10 @@ CASES = [
     ('{"ISOTIMESTAMP":1625047200000}', "bad", None),
     ('  {"BRAND":"a"}\r', "event", "a"),
     ('[{"BRAND":"a"}]', "bad", None),
+    ('{"BRAND":"x","E":{"a":{"b":{"c":{"d":[{}]}}}}}', "event", "x"),
+    ('{"E":{"a":{"b":{"c":1}}}} {"BRAND":"x","E":{}}', "bad", None),
+    ("{'BRAND':'x'}", "bad", None),
+    ('{"BRAND":"x","ISOTIMESTAMP":"2021-06-30T10:00:00+02"}', "event", "x"),
 ]
 
 
@@ -44,6 +49,35 @@ def test_offsets_become_utc_milliseconds(spark):
     assert row.event_time == dt.datetime(2021, 6, 30, 10, 0, 0, 123000)
 
 
+MOMENT = dt.datetime(2021, 6, 30, 10, 0, 0, 123000)
+FOREIGN = [
+    ('{"brand":"a","Wall_Id":"w","isotimestamp":"2021-06-30T12:00:00.123456+02:00"}', ("a", "w", MOMENT)),
+    ('{"BRAND":1.50,"WALL_ID":{"id":"w","v":2},"ISOTIMESTAMP":1625047200123}', ("1.50", "w", MOMENT)),
+    ('{"ISOTIMESTAMP":1625047200123,"x":{"BRAND":"b"}}', (None, None, MOMENT)),
+    ('{"brand":"a","BRAND":null}', None),
+    ('{"brand":"a","brand":"b"}', None),
+    ('{"BRAND":{"id":"a"}}', None),
+    ('{"WALL_ID":{"v":2}}', None),
+    ('{"BRAND":"a","ISOTIMESTAMP":1625047200123.5}', None),
+    ('{"BRAND":"a","ISOTIMESTAMP":"1625047200123"}', None),
+    ('{"BRAND":true}', None),
+    ('{"other":"a"}', None),
+    ('{"brand":null}', None),
+    ('{"BRAND":"decoded already"}', None),
+    ('{"brand":"a"} {"brand":"b"}', None),
+    ("{}", None),
+    ("null", None),
+    ("", None),
+    ('{"brand":', None),
+]
+
+
+def test_events_in_a_foreign_form_are_recovered(spark):
+    lines = spark.createDataFrame([("f", k, v) for k, (v, _) in enumerate(FOREIGN)], "source_file string, line_no long, value string")
+    got = {r.line_no: (r.brand, r.wall_id, r.event_time) for r in recovered_events(lines).collect()}
+    assert got == {k: event for k, (_, event) in enumerate(FOREIGN) if event}
+
+
 @pytest.mark.parametrize(
     "text,kept",
     [

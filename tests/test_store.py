@@ -92,8 +92,8 @@ def test_many_batches_are_folded_and_lose_nothing_written_meanwhile(spark, scrat
     other = CollectionStore(spark, store.root)
     write = store._write
 
-    def slow_write(name, docs, partition=None):
-        target = write(name, docs, partition)
+    def slow_write(name, docs, **options):
+        target = write(name, docs, **options)
         other.upsert("c", _docs(spark, [("b", 7)]))
         return target
 
@@ -152,3 +152,14 @@ def test_repair_keeps_one_latest_document_per_key(spark, roots):
     latest = docs.groupBy(*key).agg(F.max("written_at").alias("w"))
     joined = kept.join(latest, [kept[k].eqNullSafe(latest[k]) for k in key])
     assert joined.where(F.col("written_at") < F.col("w")).count() == 0
+
+
+def test_json_documents_come_back_as_they_were(spark, scratch_dir):
+    store = CollectionStore(spark, scratch_dir)
+    texts = ['say "hi"', "back\\slash", "two\nlines\r\n", "  spaces  ", "Übung 日本", "null", "", None]
+    docs = spark.createDataFrame([(str(k), t, k) for k, t in enumerate(texts)], "_id string, BRAND string, IMPRESSIONS long")
+    for _ in range(2):
+        store.replace("export", docs, "json")
+        assert sorted(map(tuple, store.read("export").collect())) == [(str(k), t, k) for k, t in enumerate(texts)]
+    store.upsert("export", docs.where("_id = '0'").withColumn("BRAND", F.lit("new")))
+    assert store.read("export").where("_id = '0'").first().BRAND == "new"

@@ -146,15 +146,6 @@ def epoch_millis(t: ColumnOrName) -> Column:
     return F.unix_millis(_col(t))
 
 
-def from_epoch_millis(ms: ColumnOrName) -> Column:
-    return F.timestamp_millis(_col(ms))
-
-
-def truncate_millis(t: ColumnOrName) -> Column:
-    """Cut a timestamp to millisecond precision."""
-    return F.timestamp_millis(F.unix_millis(_col(t)))
-
-
 def iso_text(t: ColumnOrName) -> Column:
     """UTC text ``yyyy-MM-ddTHH:mm:ss.SSSZ`` with exactly three fraction digits."""
     return F.date_format(_col(t), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

@@ -12,6 +12,7 @@ campaign month of June 2021 with 2021-06-30 as the report day.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wallpulse.operators.aggregates import type_counts
 from wallpulse.operators.filters import report_day_rows
 from wallpulse.operators.latest import latest_per_key
-from wallpulse.plans import analytics, blocks, collections, feed, metrics, quality, replay, reports
+from wallpulse.plans import analytics, blocks, cleaning, collections, feed, metrics, quality, recovery, replay, reports, upkeep
 from wallpulse.schema import IMPRESSION_DOC_KEY, PRODUCT_CLICK, PRODUCT_IMPRESSION
 from wallpulse.session import job_dir, use_utc
 from wallpulse.sinks import documents
@@ -129,18 +130,6 @@ def product_impressions_per_click(spark: SparkSession, root: str, day: dt.date =
     return _reported(spark, root, CTR_QUOTIENT, rows, documents.ctr_documents, day)
 
 
-def engagement_pairs_yesterday(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """All product click/impression group pairs of the day before, stored as engagement documents."""
-    rows = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    return _reported(spark, root, "engagement_pairs_yesterday", rows, documents.engagement_documents, day)
-
-
-def engagement_pairs_today(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """All product click/impression group pairs of the report day, stored as engagement documents."""
-    rows = reports.engagement_pairs(_events(spark, root), day)
-    return _reported(spark, root, "engagement_pairs_today", rows, documents.engagement_documents, day)
-
-
 def wall_change_per_instant(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Change of mean impressions per instant, stored with the field DIFFERENCE."""
     rows = reports.wall_change_per_instant(_events(spark, root), day)
@@ -164,11 +153,6 @@ def write_product_ctr_docs(spark: SparkSession, root: str, day: dt.date = REPORT
     return _kept_for_day(spark, root, CTR_QUOTIENT, documents.ctr_documents(rows), day).drop(ID)
 
 
-def write_engagement_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    rows = reports.engagement_pairs(_events(spark, root), _yesterday(day))
-    return _kept_for_day(spark, root, "engagement_pairs_yesterday", documents.engagement_documents(rows), day).drop(ID)
-
-
 def write_wall_change_docs(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     rows = reports.wall_change_per_instant(_events(spark, root), day)
     return _kept_for_day(spark, root, WALL_CHANGE, documents.wall_change_documents(rows), day).drop(ID)
@@ -269,6 +253,10 @@ def attribute_product_clicks(spark: SparkSession, root: str) -> DataFrame:
     return analytics.attribute_product_clicks(_events(spark, root))
 
 
+def campaign_click_lift(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.campaign_click_lift(_events(spark, root))
+
+
 def wall_outages(spark: SparkSession, root: str) -> DataFrame:
     return analytics.wall_outages(_events(spark, root), 24)
 
@@ -399,6 +387,31 @@ def ingest_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed.ingested_events(_ingest(spark, root))
 
 
+def recover_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Events from lines in a foreign form, stored beside the event table.
+
+    Each run stores them anew, so they are there once however often it runs. The lines stay in quarantine.
+    """
+    store = collection_store(spark, root)
+    store.replace("recovered_events", recovery.recovered_events(_lines(spark, root)))
+    return store.read("recovered_events")
+
+
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_field_profile(_lines(spark, root))
+
+
+def compact_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed in few text files per arrival hour, read back with the file of each line.
+
+    The files appear all at once, so a run that was stopped can simply be repeated.
+    """
+    store = collection_store(spark, root)
+    store.replace_all_partitions("merged_feed", upkeep.merged_by_hour(_lines(spark, root)), "hour", "text")
+    file = F.concat_ws("/", "hour", "_metadata.file_name")
+    return store.read("merged_feed").select(F.translate("hour", "-", "/").alias("folder"), file.alias("file"), "value")
+
+
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_quality_report(_lines(spark, root))
 
@@ -450,6 +463,50 @@ def export_wall_impressions_by_day(spark: SparkSession, root: str) -> DataFrame:
     return store.read("wall_impressions_by_day").select(*rows.columns)
 
 
+def export_impression_docs_json(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """The latest document per key, written for a document database: a JSON document per line."""
+    store = collection_store(spark, root)
+    store.replace("impression_docs_export", collections.exported_documents(_docs(spark, root)), fmt)
+    return store.read("impression_docs_export")
+
+
+# -- the cleaned event table -------------------------------------------------------
+def clean_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct event, stored by day; rows that can't be used are stored with the reason.
+
+    A rerun replaces both tables.
+    """
+    events, store = _events(spark, root), collection_store(spark, root)
+    store.replace("unusable_events", cleaning.unusable_events(events))
+    store.replace_all_partitions("clean_events", cleaning.clean_events(events), "day")
+    return store.read("clean_events")
+
+
+def monthly_brand_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Events per month under the brand that owns their wall, to bill by."""
+    return cleaning.monthly_usage(clean_event_table(spark, root))
+
+
+def erase_brand(spark: SparkSession, root: str, customer: str = "lumora") -> DataFrame:
+    """Store the event table, the feed and the impression documents without a customer, and report what was removed.
+
+    The stored tables are named after the given ones. A run that was stopped can be repeated.
+    """
+    held = upkeep.names_brand(F.col("brand"), customer).alias("erased")
+    marked = {
+        "wall_events": _events(spark, root).select("*", held),
+        "feed_lines": upkeep.lines_to_erase(_lines(spark, root), customer),
+        "impression_docs": _docs(spark, root).select("*", held, F.lit(None).cast("string").alias("source_file")),
+    }
+    store = CollectionStore(spark, job_dir(spark, "erased", root))
+    removed = []
+    for name, rows in marked.items():
+        columns = [c for c in rows.columns if c != "erased" and (c, name) != ("source_file", "impression_docs")]
+        store.replace(name, rows.where("not erased").select(*columns))
+        removed.append(upkeep.erasures(rows, name))
+    return functools.reduce(DataFrame.unionByName, removed)
+
+
 # -- what a stream would drop ----------------------------------------------------
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Per file, wall impressions a 20-second watermark drops from two-minute windows."""
@@ -477,10 +534,6 @@ def join_full_by_instant(spark: SparkSession, root: str, day: dt.date = REPORT_D
     return blocks.clicks_beside_impressions(_events(spark, root), day)
 
 
-def join_inner_days(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return blocks.instants_across_days(_events(spark, root), day)
-
-
 def union_all_slices(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     return blocks.lake_slices(_lines(spark, root), day)
 

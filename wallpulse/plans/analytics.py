@@ -480,3 +480,21 @@ def impressions_forecast(
     level = F.col("recent_sum") / F.lit(float(recent))
     predicted = F.greatest(level - slope, F.lit(0.0))
     return per_wall.select("wall_id", predicted.alias("predicted"))
+
+
+def campaign_click_lift(events: DataFrame) -> DataFrame:
+    """Product clicks of each campaign against those the same walls would have earned without it.
+
+    On every wall where both the campaign and others had product impressions, the others' click rate gives the
+    clicks to expect. ``lift`` is the campaign's clicks over the expected ones, NULL if none are expected.
+    """
+    rows = of_type(events, PRODUCT_IMPRESSION, PRODUCT_CLICK).where("wall_id is not null")
+    shown, clicked = (F.count_if(F.col("event_type") == kind) for kind in (PRODUCT_IMPRESSION, PRODUCT_CLICK))
+    own = rows.groupBy("wall_id", "campaign_id").agg(shown.alias("impressions"), clicked.alias("clicks"))
+    walls = own.groupBy("wall_id").agg(F.sum("impressions").alias("all_impressions"), F.sum("clicks").alias("all_clicks"))
+    both = own.where("campaign_id is not null and impressions > 0").join(walls, "wall_id").where("all_impressions > impressions")
+    expected = F.col("impressions") * (F.col("all_clicks") - F.col("clicks")) / (F.col("all_impressions") - F.col("impressions"))
+    out = both.groupBy("campaign_id").agg(
+        F.count("*").alias("walls"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum(expected).alias("expected_clicks")
+    )
+    return out.withColumn("lift", F.try_divide("clicks", "expected_clicks"))

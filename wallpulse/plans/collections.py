@@ -116,3 +116,10 @@ def backfill_instant_counts(events: DataFrame, first_day: dt.date | str, last_da
     rows = rows.where(F.col("report_day").between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
     out = rows.groupBy(F.col("report_day").alias("day"), *KEY, "event_time").agg(F.count(F.lit(1)).alias("impressions"))
     return out.select("day", *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "event_time", "impressions")
+
+
+def exported_documents(docs: DataFrame) -> DataFrame:
+    """The latest document per result key under the field names of the document database."""
+    fields = [F.col(c).alias(c.upper()) for c in (*KEY, "event_type")]
+    time = iso_text("window_start").alias("ISOTIMESTAMP")
+    return repair_impression_docs(docs).select(F.col("doc_id").alias("_id"), *fields, time, F.col("impressions").alias("IMPRESSIONS"))

@@ -1,18 +1,9 @@
-"""What a watermarked stream emits, computed as a batch job over the files it would read.
+"""Which rows a stream drops as late, for a whole table or for one of its batches.
 
-A file stream that takes one file per micro-batch, in order of each file's
-latest arrival, advances its watermark between batches: the watermark of a
-batch is the greatest event time seen in earlier batches, minus the allowed
-delay.  A row whose window ends at or before the watermark of its batch is
-late and dropped.
-
-That outcome depends only on the file order, so it can be computed for a
-whole table at once: per file the greatest event time, then a running
-maximum over the files before it.  The running maximum is taken in two
-levels -- within one arrival day, and across the days -- so no task ever
-holds more than one day's files.  The result equals what the stream writes,
-and serves for backfills, for checking a stream, and for reporting what a
-given watermark would drop.
+Files count in order of each one's latest arrival. The watermark of a file is the greatest
+event time in the files before it, less the allowed delay, and a row whose window ends at or
+before its file's watermark is late. The running maximum is taken in two levels -- within one
+arrival day, and across the days -- so no task ever holds more than one day's files.
 """
 
 from __future__ import annotations
@@ -20,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wallpulse.operators.windows import tumble, window_bounds
-from wallpulse.schema import KEY, WALL_IMPRESSION
+from wallpulse.operators.windows import tumble
+from wallpulse.schema import WALL_IMPRESSION
 
 
 def _counted(event_types: tuple[str, ...] = (WALL_IMPRESSION,)) -> Column:
@@ -65,34 +56,6 @@ def with_lateness(
     return rows.withColumn("late", late)
 
 
-def kept_instant_counts(events: DataFrame, size: str, delay_seconds: int = 0) -> DataFrame:
-    """Per-instant wall impression counts of the rows the stream keeps (update mode, final state)."""
-    kept = with_lateness(events, size, delay_seconds).where(~F.col("late"))
-    agg = kept.groupBy(*KEY, "event_time").agg(F.count(F.lit(1)).alias("impressions"))
-    return agg.select(*KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "event_time", "impressions")
-
-
-def kept_window_counts(events: DataFrame, size: str, delay_seconds: int = 0) -> DataFrame:
-    """Per-window wall impression counts of the rows the stream keeps (update mode, final state)."""
-    kept = with_lateness(events, size, delay_seconds).where(~F.col("late"))
-    agg = kept.groupBy(tumble("event_time", size).alias("window"), *KEY).agg(F.count(F.lit(1)).alias("impressions"))
-    return window_bounds(agg)
-
-
-def final_window_counts(events: DataFrame, size: str, delay_seconds: int = 0) -> DataFrame:
-    """What an append-mode stream has emitted once every file is read.
-
-    A window is emitted when the watermark passes its end; after the last
-    batch the watermark is the greatest event time of all rows less the
-    delay, and later windows are never emitted.
-    """
-    rows = events.where(_counted())
-    final = rows.select((F.max(F.unix_micros("event_time")) - F.lit(delay_seconds * 1_000_000)).alias("m")).scalar()
-    counts = kept_window_counts(events, size, delay_seconds)
-    counts = counts.where(F.unix_micros("window_end") <= final)
-    return counts.select("window_start", "window_end", *KEY, F.lit(WALL_IMPRESSION).alias("event_type"), "impressions")
-
-
 def late_rows_per_file(events: DataFrame, size: str, delay_seconds: int) -> DataFrame:
     """Per file, the wall impressions the watermark drops as late."""
     late = with_lateness(events, size, delay_seconds).where(F.col("late"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,31 +21,33 @@ class NoFolderError(RuntimeError):
     """None of the folders of a daily scan exists."""
 
 
-def _split_lines(files: DataFrame, relative_to: str | None) -> DataFrame:
-    """One row per line of each whole-file row; line numbers start at 1.
-
-    A final line break ends the last line, it does not start an empty one.
-    Carriage returns stay part of the line.
-    """
+def _path(relative_to: str | None) -> Column:
+    """The file's path, below ``relative_to`` if that is given."""
     path = F.col("_metadata.file_path")
-    if relative_to:
-        base = relative_to.rstrip("/") + "/"
-        path = F.when(F.instr(path, base) > 0, F.substring(path, F.instr(path, base) + F.lit(len(base)), F.lit(1 << 20))).otherwise(path)
-    text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n", -1))
-    parts = files.select(path.alias("source_file"), F.posexplode(lines).alias("pos", "value"))
-    return parts.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    if not relative_to:
+        return path
+    base = relative_to.rstrip("/") + "/"
+    return F.when(F.instr(path, base) > 0, F.substring(path, F.instr(path, base) + F.lit(len(base)), F.lit(1 << 20))).otherwise(path)
 
 
 def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Every line of every file below ``path``, recursively, as UTF-8 text.
 
-    Each file is read whole so lines keep their numbers, which suits lake
-    files of up to a few hundred megabytes.  ``source_file`` is the file's
-    path, relative to ``relative_to`` when given.
+    Large files are read in parts by several tasks. A line's number is its place in its part,
+    after the lines of the parts before it. Only line feeds end a line. ``source_file``
+    is the file's path, relative to ``relative_to`` when given.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return _split_lines(files.select("value", "_metadata"), relative_to)
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    part = ["source_file", "_part"]
+    lines = files.select(
+        _path(relative_to).alias("source_file"), F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_place"), "value",
+    )
+    parts = lines.groupBy(*part).agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("source_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(parts, part).select("source_file", number.alias("line_no"), "value")
 
 
 def day_glob(root: str, day: dt.date | str, margin_hours: int = 1) -> str:
@@ -70,18 +72,6 @@ def read_day(spark: SparkSession, root: str, day: dt.date | str, margin_hours: i
     return read_lines(spark, pattern, relative_to=root)
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, relative_to: str | None = None) -> DataFrame:
-    """The lines of files as they land below ``path``, as a streaming line table.
-
-    Files are taken in modification-time order; each file is read once.
-    """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True)
-    return _split_lines(files.select("value", "_metadata"), relative_to)
-
-
 def stream_events(
     spark: SparkSession,
     path: str,
