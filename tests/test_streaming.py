@@ -113,10 +113,14 @@ def test_result_is_the_same_however_many_files_a_batch_takes(spark, scratch_dir,
 def test_stops_leave_the_emitted_windows_as_they_are(spark, scratch_dir):
     files, late = random_files(3, 12), Late("2 minutes")
     write_files(f"{scratch_dir}/lake", files)
-    for batch in (1, 4):
-        store, query = begin(spark, f"{scratch_dir}/lake", scratch_dir, late, final="final")
-        streams.run_until(query, store, "open", batch)
-        assert store.last_batch("open") >= batch
+    for batch in (0, 1):
+        store, query = begin(spark, f"{scratch_dir}/lake", scratch_dir, late, final="final", once=False, poll="1 hour")
+        streams.run_one_batch(query)
+        assert store.last_batch("open") == batch
+    store, query = begin(spark, f"{scratch_dir}/lake", scratch_dir, late, final="final")
+    while query.isActive and store.last_batch("open") < 4:
+        query.awaitTermination(0.1)
+    query.stop()  # in the middle of a batch
     assert counts_of(spark, f"{scratch_dir}/lake", scratch_dir, late)[0] == expected(files, late)[1]
 
 

@@ -200,8 +200,9 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Non
         raise exc
 
 
-def run_until(query: StreamingQuery, store: CollectionStore, name: str, batch: int) -> None:
-    """Stop a query once the collection has the given batch, in the middle of the next one if need be."""
-    while query.isActive and (store.last_batch(name) is None or store.last_batch(name) < batch):
+def run_one_batch(query: StreamingQuery) -> None:
+    """Stop a polling query as soon as it waits for its next turn."""
+    while query.isActive and not query.status["message"].startswith("Waiting for next trigger"):
         query.awaitTermination(0.1)
     query.stop()
+    run_to_end(query)

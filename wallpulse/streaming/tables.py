@@ -7,8 +7,6 @@ that drop late rows read the events in order of arrival (``wallpulse.sources.lan
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,17 +89,19 @@ def stream_engagement_rate(spark: SparkSession, root: str, files_per_batch: int
 
 def wall_stream_2_minutes(spark: SparkSession, root: str, files_per_batch: int = 4) -> DataFrame:
     """Wall impressions per key and two minutes: each window once, when no further row can count in it."""
-    return resume_wall_stream(spark, root, (), files_per_batch, "wall_stream_2_minutes")
+    return resume_wall_stream(spark, root, 0, files_per_batch, "wall_stream_2_minutes")
 
 
 def resume_wall_stream(
-    spark: SparkSession, root: str, stops: Iterable[int] = (0, 2), files_per_batch: int = 2, name: str = "resumed_wall_stream"
+    spark: SparkSession, root: str, stops: int = 2, files_per_batch: int = 2, name: str = "resumed_wall_stream"
 ) -> DataFrame:
-    """The same windows from a stream that is stopped after some of its batches and started again."""
+    """The same windows from a stream that is stopped after a batch, so many times, and started again on its checkpoint."""
     store, late = _store(spark, root), Late("2 minutes")
-    begin = lambda: _query_in_order(spark, root, f"{name}_open", IMPRESSIONS, late, files_per_batch, size=late.size, final=name)
-    for batch in stops:
-        streams.run_until(begin(), store, f"{name}_open", batch)
+    begin = lambda **trigger: _query_in_order(
+        spark, root, f"{name}_open", IMPRESSIONS, late, files_per_batch, size=late.size, final=name, **trigger
+    )
+    for _ in range(stops):
+        streams.run_one_batch(begin(once=False, poll="1 hour"))
     streams.run_to_end(begin())
     return _with_type(store.read(name), WALL_IMPRESSION, *WINDOW, "impressions")
 
