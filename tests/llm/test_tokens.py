@@ -16,7 +16,7 @@ from wallpulse.llm.tokenizer import encoder, tokenizer_file
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TEXTS = [
     None, "", " ", "a", "It's  a\n\n test.\r\n", "tab\tand\u00a0space", "Straße öffnen, ça va?", "x<|endoftext|>y", "日本語 text 𝒳",
-    "e\u0301 e \u0301", "word " * 3000, "z" * 5000,
+    "e\u0301 e \u0301", "'.\x1c a!\x1d\x1e x\x1f", "word " * 3000, "z" * 5000,
 ]
 PIECES = st.sampled_from([" ", "  ", "\n", "\t", ".", ",", "'s", "'", "The", "end", "É", "ß", "İ", "7", "42", "\u0301", "\u00a0", "\x1c", "日", "<|endoftext|>", "-"])
 

@@ -21,11 +21,14 @@ from tokenizers import Tokenizer
 #: capital I is left out, as its lower case ends in a mark that is none.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 
+#: White space to both Python's patterns and the tokenizers' ones, which disagree on U+001C to U+001F.
+SPACE = r" \t\n\r\f\v"
+
 #: Pieces from the start of a text to its end: a word with at most one space before
 #: it, closing punctuation, a single line break, or anything else up to the next
 #: space that a letter follows.
 PIECE = re.compile(
-    rf" ?[{LATIN}]+(?=[\s.,;:!?]|\Z)|[.,;:!?]+(?=\s|\Z)|\n(?=\S)|(?s:.+?)(?= [{LATIN}]|\Z)"
+    rf" ?[{LATIN}]+(?=[{SPACE}.,;:!?]|\Z)|[.,;:!?]+(?=[{SPACE}]|\Z)|\n(?=\S)|(?s:.+?)(?= [{LATIN}]|\Z)"
 )
 
 #: Split patterns whose words never hold a space behind another character.
