@@ -1,8 +1,9 @@
 """Toxicity by two class-conditional Kneser-Ney models over characters.
 
 One model is counted from texts labelled toxic, one from ordinary ones. Both predict each
-byte from the three before it, backing off to two and at last to one; this last step uses the
-counts of both classes together. So an expression too rare to tell the classes apart gets
+byte from the three before it, backing off to two and at last to one. Backoff counts are not
+occurrences but the number of different bytes before an expression, so one that is frequent in a
+single fixed phrase gets little weight elsewhere; the last step shares them between both classes. So an expression too rare to tell the classes apart gets
 the same probability from both, and only what one class really uses more often moves the
 score. A text's evidence is its log-likelihood ratio per byte, turned into a
 probability by a logistic curve fitted on labelled texts that the models have not counted.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shingles import BASE, LOWER, text_groups
+from .storage import new_folder, written
 
 ORDERS = (4, 3, 2)
 BITS = 18
@@ -62,24 +64,42 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             label = np.repeat(toxic[at : at + len(texts)], np.diff(starts))
             label = np.concatenate([np.zeros(len(PAD), label.dtype), label])[real]
             packed, at = packed[real], at + len(texts)
-            for order in ORDERS:
-                gram, place = np.unique(packed & np.uint64((1 << 8 * order) - 1), return_inverse=True)
-                n1 = np.bincount(place, label, len(gram)).astype(np.int64)
-                n0 = np.bincount(place, minlength=len(gram)) - n1
-                to, context = _buckets(gram, order)
-                columns = [np.full(len(gram), order), gram.astype(np.int64), to.astype(np.int64), context.astype(np.int64), n0, n1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c.astype(np.int64)) for c in columns], ["order", "gram", "bucket", "context", "n0", "n1"]
-                )
+            gram, place = np.unique(packed & np.uint64((1 << 8 * ORDERS[0]) - 1), return_inverse=True)
+            n1 = np.bincount(place, label, len(gram)).astype(np.int64)
+            n0 = np.bincount(place, minlength=len(gram)) - n1
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (gram, n0, n1)], ["gram", "n0", "n1"])
+
+
+def _addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams with their table address and that of their context."""
+    for batch in batches:
+        order, gram = (batch.column(c).to_numpy() for c in ("order", "gram"))
+        to, context = np.zeros((2, len(gram)), np.int64)
+        for o in ORDERS:
+            here = order == o
+            to[here], context[here] = _buckets(gram[here].astype(np.uint64), o)
+        yield pa.RecordBatch.from_arrays([batch.column("order"), pa.array(to), pa.array(context), batch.column("n0"), batch.column("n1")], ["order", "bucket", "context", "n0", "n1"])
+
+
+def count_grams(labelled: DataFrame) -> DataFrame:
+    """Per order and gram, counts in ordinary (n0) and toxic texts (n1).
+
+    The longest grams count occurrences, shorter ones the different bytes before them. The shortest
+    belong to both classes, so n0 has their bytes before them in any text, and n1 is 0.
+    """
+    level = labelled.mapInArrow(_count, "gram long, n0 long, n1 long").groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    level = written(level, new_folder(labelled.sparkSession, "toxicity"), "grams")
+    levels = level.select(F.lit(ORDERS[0]).cast("long").alias("order"), "*")
+    for order in ORDERS[1:]:
+        kinds = [F.count("*"), F.lit(0).cast("long")] if order == ORDERS[-1] else [F.count_if(F.col(c) > 0) for c in ("n0", "n1")]
+        level = level.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(*[k.alias(c) for k, c in zip(kinds, ("n0", "n1"), strict=True)])
+        levels = levels.unionByName(level.select(F.lit(order).cast("long").alias("order"), "*"))
+    return levels
 
 
 def count_models(labelled: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per order, for each address and class: discounted counts, context counts and backoff weights."""
-    grams = (
-        labelled.mapInArrow(_count, "order long, gram long, bucket long, context long, n0 long, n1 long")
-        .groupBy("order", "gram", "bucket", "context")
-        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    )
+    grams = count_grams(labelled).mapInArrow(_addressed, "order long, bucket long, context long, n0 long, n1 long")
     used = lambda c: F.sum((F.col(c) > 0).cast("long"))
     sides = F.explode(
         F.array(F.struct(F.lit(False).alias("is_context"), F.col("bucket").alias("at")), F.struct(F.lit(True).alias("is_context"), F.col("context").alias("at")))
