@@ -127,6 +127,26 @@ def test_secrets(spark):
     assert masked[2] == 'é𝒳 [SECRET]" [SECRET]' and masked[4] is None and masked[8] == texts[8]
 
 
+def test_random_keys_are_found_whole_in_every_encoding(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(2)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = {"base32": upper + "234567", "base36": lower + digits, "base64": upper + lower + digits + "+/", "base64url": upper + lower + digits + "-_"}
+    rows = [(kind, "see " + "".join(rng.choices(a, k=40)) + " here") for kind, a in alphabets.items() for _ in range(50)]
+    found = Counter()
+    for r in secrets.find_secrets(spark.createDataFrame(rows, "kind string, text string")).collect():
+        found[r.kind] += [(s.a, s.b) for s in r.secrets] == [(4, 44)]
+    assert all(found[kind] >= 45 for kind in alphabets), found
+
+
+def test_many_matches_keep_their_places(spark):
+    # Made-up hexadecimal strings, more than are added up at once.
+    rng = random.Random(3)
+    text = " é ".join(f"{rng.getrandbits(96):024x}" for _ in range(300))
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert [(s.a, s.b) for s in secrets.find_secrets(docs).first().secrets] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/x/", "allow")], "host string, path string, action string")
     urls = {

@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes, and strings that pass for random.
 
 Three known shapes are found by pattern: assignments to a name like ``password``, access
-keys, and long hexadecimal strings. Other long strings of letters and digits are put to
+keys, and long hexadecimal strings. Other long strings of letters, digits, +, /, - and _ are put to
 three tests of randomness over the alphabet of their inferred encoding: whether its symbols are
 equally frequent (chi-squared), whether halves of the alphabet alternate as by chance
 (runs), and whether neighbours are unrelated (serial correlation). Text written by people
@@ -20,7 +20,7 @@ from ..operators.computed import computed_once
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-RANDOM = r"[A-Za-z0-9+]{20,}"
+RANDOM = r"[A-Za-z0-9+/_-]{20,}"
 SHORTEST_VALUE = 6
 KINDS = ("assign", "access", "hex", "random")
 
@@ -28,13 +28,19 @@ KINDS = ("assign", "access", "hex", "random")
 ENCODINGS = {
     "hex": ("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     "base32": ("^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "base36": ("^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     "base64": (
-        "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+]+$",
+        "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     ),
+    "base64url": (
+        "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    ),
 }
 
-SPAN = "array<struct<a:int,rank:int,b:int,found:string>>"
+#: Matches whose lengths are added up at once.
+TOGETHER = 128
 
 
 def _spans(text: Column, pattern: str, name: str) -> dict[str, Column]:
@@ -47,15 +53,25 @@ def _spans(text: Column, pattern: str, name: str) -> dict[str, Column]:
     }
 
 
+def _sums(name: str) -> dict[str, str]:
+    """SQL steps to where each match ends: sums of blocks first, so that many matches take time in proportion."""
+    return {
+        f"{name}_steps": f"transform({name}_found, (f, i) -> length({name}_gaps[i]) + length(f))",
+        f"{name}_blocks": (
+            f"transform(sequence(0, CAST(size({name}_steps) div {TOGETHER} AS int)), "
+            f"k -> aggregate(slice({name}_steps, k * {TOGETHER} + 1, {TOGETHER}), 0, (t, x) -> t + x))"
+        ),
+        f"{name}_before": f"aggregate({name}_blocks, array(0), (m, x) -> array_append(m, element_at(m, -1) + x))",
+        f"{name}_ends": (
+            f"transform({name}_steps, (x, i) -> {name}_before[CAST(i div {TOGETHER} AS int)] + x + "
+            f"aggregate(slice({name}_steps, CAST(i div {TOGETHER} AS int) * {TOGETHER} + 1, i % {TOGETHER}), 0, (t, y) -> t + y))"
+        ),
+    }
+
+
 def _placed(name: str, rank: int) -> Column:
-    """Start, rank of the kind, end and text of each match, by adding up what lies before it."""
-    return F.expr(
-        f"aggregate(zip_with({name}_gaps, {name}_found, (g, f) -> struct(g, f)), "
-        f"struct(CAST(array() AS {SPAN}) AS s, 0 AS at), "
-        f"(m, x) -> CASE WHEN x.f IS NULL THEN m ELSE struct("
-        f"array_append(m.s, struct(m.at + length(x.g) AS a, {rank} AS rank, m.at + length(x.g) + length(x.f) AS b, x.f AS found)) AS s, "
-        "m.at + length(x.g) + length(x.f) AS at) END, m -> m.s)"
-    )
+    """Start, rank of the kind, end and text of each match."""
+    return F.expr(f"transform({name}_found, (f, i) -> struct({name}_ends[i] - length(f) AS a, {rank} AS rank, {name}_ends[i] AS b, f AS found))")
 
 
 def _two_sided(z: str) -> str:
@@ -83,9 +99,8 @@ def _judged(share: float) -> dict[str, str]:
             "transform(sequence(1, length(x.o.found)), i -> instr(x.alphabet, substring(x.o.found, i, 1)) - 1) AS codes))"
         ),
         "tested": f"transform(coded, c -> struct({least} AS p, {n} AS n, c.o AS o))",
-        "weighed": (
-            "transform(tested, t -> struct(t.p * aggregate(tested, 0D, (s, u) -> s + u.n) / size(tested) / t.n AS p, t.o AS o))"
-        ),
+        "mean_length": "aggregate(tested, 0D, (s, u) -> s + u.n) / greatest(size(tested), 1)",
+        "weighed": "transform(tested, t -> struct(t.p * mean_length / t.n AS p, t.o AS o))",
         "dismissed": (
             "coalesce(array_max(transform(array_sort(transform(weighed, w -> w.p)), "
             f"(p, i) -> CASE WHEN p <= {share} * (i + 1) / size(weighed) THEN p ELSE -1D END)), -1D)"
@@ -108,10 +123,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for name, pattern in zip(KINDS, (ASSIGN, ACCESS, HEX, RANDOM), strict=True):
         parts |= _spans(F.col("body"), pattern, name)
     steps = computed_once(steps, **parts)
+    for level in zip(*[_sums(name).items() for name in KINDS], strict=True):
+        steps = computed_once(steps, **{name: F.expr(step) for name, step in level})
     steps = computed_once(steps, **{f"{name}_spans": _placed(name, rank) for rank, name in enumerate(KINDS)})
     long_enough = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= SHORTEST_VALUE
     steps = computed_once(steps, known=F.concat(F.filter("assign_spans", long_enough), "access_spans", "hex_spans"))
-    steps = computed_once(steps, others=F.expr("filter(random_spans, o -> NOT exists(known, k -> k.a < o.b AND o.a < k.b))"))
+    # Strings that are a known shape from end to end go first, as each of the rest is compared with all known spans.
+    unknown = F.filter("random_spans", lambda o: ~o["found"].rlike(f"^({ACCESS}|{HEX})$"))
+    steps = computed_once(steps, unknown=unknown)
+    steps = computed_once(steps, others=F.expr("filter(unknown, o -> NOT exists(known, k -> k.a < o.b AND o.a < k.b))"))
     for name, step in _judged(dismissed_share).items():
         steps = computed_once(steps, **{name: F.expr(step)})
     return steps.select("row.*", F.array_sort(F.concat("known", "random")).alias("secrets"))
