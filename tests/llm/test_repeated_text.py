@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from wallpulse.llm import repeated_text
 from wallpulse.llm.repeated_text import repeated_spans, sorted_suffixes
@@ -77,3 +78,22 @@ def test_suffixes_are_sorted_within_groups():
     order = sorted_suffixes(text, repeated_text._prefix_hashes(text), at, group, 50)
     got = [(g, bytes(text[a : a + 50])) for g, a in zip(group[order], at[order], strict=True)]
     assert got == sorted((g, bytes(text[a : a + 50])) for g, a in zip(group, at, strict=True))
+
+
+def test_only_strings_that_may_repeat_are_sorted(monkeypatch):
+    random.seed(3)
+    line = lambda n: "".join(random.choices("abcdefgh ", k=n)).encode()
+    shared = line(40)
+    bodies = [line(200) + shared + line(200) for _ in range(50)]  # a shared anchor, but no shared string
+    bodies.append(bodies[7][150:260] + line(50))
+    anchors = repeated_text._anchors([(i, 0, b) for i, b in enumerate(bodies)], 50)
+    rows = anchors.to_pandas().groupby("place")
+    listed = [pa.array(g[["start", "lead", "strings"]].to_dict("records")) for _, g in rows]
+    pieces = pa.Table.from_batches([repeated_text._cut(list(range(len(bodies))), bodies, listed, 50)]).sort_by("hash")
+    sorted_ = []
+    sort = repeated_text.sorted_suffixes
+    monkeypatch.setattr(repeated_text, "sorted_suffixes", lambda text, h, at, *rest: sorted_.append(len(at)) or sort(text, h, at, *rest))
+    found = repeated_text._repeats(pieces, 50).to_pandas()
+    assert (found["place"].min(), found["a"].min(), found["b"].max()) == (50, 0, 110)
+    by_anchor = pieces.to_pandas().groupby("hash")["strings"].agg(["size", "sum"])
+    assert 2 * 61 <= sum(sorted_) < by_anchor.query("size > 1")["sum"].sum() / 2

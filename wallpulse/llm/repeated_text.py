@@ -48,20 +48,24 @@ def _anchors(slices: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatc
     ends = np.cumsum([len(s) for _, _, s in slices])
     h = _prefix_hashes(text)
     grams = mix(h[ANCHOR:] - h[:-ANCHOR] * UP.upto(ANCHOR + 1)[ANCHOR])
-    least, offset, span = (grams >> np.uint64(32)).astype(np.uint32), np.zeros(len(grams), np.uint8), 1
-    while span < length - ANCHOR + 1:  # the first of the smallest hashes in twice as many places
+    # The smallest hash in sight of each place, with its own place in the lower bits: the first of equal ones wins.
+    bits = np.uint64(len(text).bit_length())
+    least, span = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64), 1
+    while span < length - ANCHOR + 1:
         step = min(span, length - ANCHOR + 1 - span)
-        later = least[step:] < least[:-step]
-        offset = np.where(later, offset[step:] + np.uint8(step), offset[:-step])
-        least, span = np.where(later, least[step:], least[:-step]), span + step
-    owner = np.repeat(np.arange(len(slices)), [max(0, len(s) - length + 1) for _, _, s in slices])
-    begins = ends - [len(s) for _, _, s in slices]
-    counts = np.bincount(owner, minlength=len(slices))
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
-    anchor = at + offset[at]
-    first = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(owner, prepend=-1))
-    strings = np.diff(first, append=len(at))
-    owner, at, anchor = owner[first], at[first], anchor[first]
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    sizes = np.array([len(s) for _, _, s in slices])
+    begins, counts = ends - sizes, np.maximum(0, sizes - length + 1)
+    new = np.concatenate([[True], least[1:] != least[:-1]])
+    new[begins[counts > 0]] = True
+    inside = np.zeros(len(text) + 1, np.int8)
+    inside[begins[counts > 0]] = 1
+    inside[(begins + counts)[counts > 0]] -= 1
+    at = np.flatnonzero(new & np.cumsum(inside[: len(least)], dtype=np.int8).view(bool))
+    owner = np.searchsorted(ends, at, "right")
+    anchor = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    stop = np.minimum(np.append(at[1:], len(text)), (begins + counts)[owner])
+    strings = stop - at
     places, starts = np.array([p for p, _, _ in slices], np.int64), np.array([a for _, a, _ in slices], np.int64)
     place, found = places[owner], (grams[anchor] >> np.uint64(16)).astype(np.int64)
 
@@ -76,8 +80,23 @@ def _anchors(slices: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in ANCHORS.split(", ")])
 
 
+def _string_hashes(h: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    return h[at + length] - h[at] * UP.upto(length + 1)[length]
+
+
+def _shared(keys: np.ndarray) -> np.ndarray:
+    """Which keys (evenly spread hashes) another one may equal; False is certain."""
+    slot = (keys >> np.uint64(64 - min(32, len(keys).bit_length() + 2))).astype(np.int64)
+    mine = np.arange(len(keys), dtype=np.int32)
+    last = np.empty(int(slot.max()) + 1 if len(slot) else 0, np.int32)
+    last[slot] = mine
+    taken = np.zeros(len(last), bool)
+    taken[slot[last[slot] != mine]] = True
+    return taken[slot]
+
+
 def _common(h: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """How many bytes the suffixes at a and b have in common, up to ``length``."""
+    """How many bytes the suffixes at a and b have in common, if they differ within ``length``."""
     same = np.zeros(len(a), np.int64)
     for step in (1 << k for k in reversed(range(length.bit_length()))):
         power = UP.upto(step + 1)[step]
@@ -93,7 +112,7 @@ def sorted_suffixes(text: np.ndarray, h: np.ndarray, at: np.ndarray, group: np.n
 
     A merge sort of all groups at once: each suffix looks up its place in the run beside its own.
     """
-    n = len(at)
+    n, whole = len(at), _string_hashes(h, at, length)
     order, first = np.arange(n), np.flatnonzero(np.diff(group, prepend=group[0] - 1 if n else 0))
     size = np.diff(first, append=n)
     begin, end = np.repeat(first, size), np.repeat(first + size, size)
@@ -103,15 +122,16 @@ def sorted_suffixes(text: np.ndarray, h: np.ndarray, at: np.ndarray, group: np.n
         run = (active - a) // width
         beside = np.minimum(a + (run ^ 1) * width, b)
         low, high = beside.copy(), np.minimum(beside + width, b)
-        mine = at[order[active]]
+        mine = order[active]
         open_ = np.flatnonzero(low < high)
         while open_.size:
             middle = (low[open_] + high[open_]) // 2
-            p, q = at[order[middle]], mine[open_]
+            p, q = order[middle], mine[open_]
+            before = run[open_] & 1 == 1
+            differ = np.flatnonzero(whole[p] != whole[q])
+            p, q = at[p[differ]], at[q[differ]]
             same = _common(h, p, q, length)
-            whole = same == length
-            less = text[np.where(whole, 0, p + same)] < text[np.where(whole, 0, q + same)]
-            before = np.where(whole, run[open_] & 1 == 1, less)
+            before[differ] = text[p + same] < text[q + same]
             low[open_[before]], high[open_[~before]] = middle[before] + 1, middle[~before]
             open_ = open_[low[open_] < high[open_]]
         target = active - (run & 1) * width + low - beside
@@ -128,9 +148,12 @@ def _models(text: np.ndarray, h: np.ndarray, at: np.ndarray, size: np.ndarray, k
     new = np.any([np.diff(c[order], prepend=c[order[0]] - 1) != 0 for c in (key, size, content)], axis=0)
     model = np.empty(len(order), np.int64)
     model[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    reach = np.arange(int(size.max()))
-    letters = np.where(reach < size[:, None], text[np.minimum(at[:, None] + reach, len(text) - 1)], 0)
-    return np.where((letters == letters[model]).all(axis=1), model, np.arange(len(order)))
+    copies, reach = np.flatnonzero(model != np.arange(len(order))), int(size.max())
+    letters = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(reach, np.uint8)]), reach)
+    differs = (letters[at[copies]] != letters[at[model[copies]]]) & (np.arange(reach) < size[copies, None])
+    wrong = copies[differs.any(axis=1)]
+    model[wrong] = wrong
+    return model
 
 
 def _cut(places: list[int], bodies: list[bytes], anchors: list[pa.Array], length: int) -> pa.RecordBatch:
@@ -180,21 +203,21 @@ def _repeats_in(
     model = _models(text, h, at, size, hash_ * 64 + lead, place)
 
     models = np.unique(model)
-    anchor, back, several = np.unique(hash_[models], return_inverse=True, return_counts=True)
-    models = models[several[back] > 1]
+    _, back, several = np.unique(hash_[models], return_inverse=True, return_counts=True)
+    models, back = models[several[back] > 1], back[several[back] > 1]
     owner = np.repeat(models, strings[models])
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(strings[models]) - strings[models], strings[models])
+    suffix = np.repeat(at[models], strings[models]) + shift
+    group = np.repeat(back * 2 * length + lead[models], strings[models]) - shift
     repeated = np.zeros(len(owner), bool)
-    if len(owner):
-        group = np.searchsorted(anchor, hash_[owner]) * 2 * length + lead[owner] - shift
-        by_group = np.argsort(group, kind="stable")
-        suffix = (at[owner] + shift)[by_group]
-        by_text = sorted_suffixes(text, h, suffix, group[by_group], length)
-        suffix, by_text = suffix[by_text], by_group[by_text]
+    # A string whose hash no other one here has needs no place in the order.
+    likely = np.flatnonzero(_shared(mix(_string_hashes(h, suffix, length) + mix(group.astype(np.uint64)))))
+    if len(likely):
+        likely = likely[np.argsort(group[likely], kind="stable")]
+        by_text = likely[sorted_suffixes(text, h, suffix[likely], group[likely], length)]
         differs = np.diff(group[by_text], prepend=-1) != 0
-        near = np.flatnonzero(~differs)
-        near_same = (text[suffix[near, None] + np.arange(length)] == text[suffix[near - 1, None] + np.arange(length)]).all(axis=1)
-        differs[near[~near_same]] = True
+        near, windows = np.flatnonzero(~differs), np.lib.stride_tricks.sliding_window_view(text, length)
+        differs[near] = (windows[suffix[by_text[near]]] != windows[suffix[by_text[near - 1]]]).any(axis=1)
         run = np.flatnonzero(differs)
         earliest = np.minimum.reduceat(place[owner[by_text]], run)
         repeated[by_text] = np.repeat(earliest, np.diff(run, append=len(by_text))) < place[owner[by_text]]
