@@ -116,3 +116,30 @@ def test_salted_wall_join_equals_plain_left_join(spark, pairs_per_task):
     got = Counter(tuple(r) for r in match_by_wall(clicks, imps, pairs_per_task=pairs_per_task).select("wall_id", "c", "imp_wall_id", "i").collect())
     want = Counter(tuple(r) for r in clicks.join(imps, clicks.wall_id == imps.imp_wall_id, "left").select("wall_id", "c", "imp_wall_id", "i").collect())
     assert got == want
+
+
+def test_wall_pairs_are_written_once_and_keyed_by_their_groups(spark, scratch_dir):
+    from wallpulse import jobs
+
+    folder, day = "2021/06/30/10/a.json", "2021-06-30 10:00:0"
+    walls = [("hot", "product-click", 4), ("hot", "product-impression", 5), ("alone", "product-click", 2), (None, "product-click", 1), (None, "product-impression", 1)]
+    rows = [("b", wall, None, "c", kind, f"{day}{k}", folder) for wall, kind, n in walls for k in range(n)]
+    events = spark.createDataFrame(rows, "brand string, wall_id string, wallgroup_id string, campaign_id string, event_type string, presto_ts string, source_file string")
+    events.selectExpr("*", "timestamp(presto_ts) as event_time", "timestamp(presto_ts) as arrived_at").write.parquet(f"{scratch_dir}/wall_events.parquet")
+    result = jobs.product_clicks_with_impressions(spark, scratch_dir)
+    store = jobs.collection_store(spark, scratch_dir)
+    docs = store.read(jobs.CTR_PAIRS_TODAY)
+    assert not store.exists(f"{jobs.CTR_PAIRS_TODAY}-rows")
+    assert result.count() == docs.count() == docs.select("_id").distinct().count() == 4 * 5 + 2 + 1
+    columns = lambda df, *names: sorted(map(str, df.select(*names).collect()))
+    assert columns(docs.selectExpr("WALL_ID w", "CLICKS c", "IMPRESSIONS i"), "w", "c", "i") == columns(result.selectExpr("wall_id w", "clicks c", "impressions i"), "w", "c", "i")
+
+
+def test_rows_of_a_hot_wall_are_copied_once_per_block(spark):
+    from wallpulse.operators.joins import match_by_wall
+
+    side = lambda wall: spark.range(60).selectExpr(f"'hot' as {wall}", f"id as {wall}_n")
+    pairs = match_by_wall(side("wall_id"), side("imp_wall_id"), pairs_per_task=100)
+    assert pairs.distinct().count() == pairs.count() == 3600
+    # Six blocks of ten on each side: 36 tasks, and six copies of a row instead of one for each task.
+    assert pairs.rdd.getNumPartitions() >= 36
