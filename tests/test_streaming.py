@@ -184,3 +184,20 @@ def test_landed_files_keep_source_files_whole_and_in_order(spark, scratch_dir):
     paths = [os.path.join(d, f) for d, _, fs in os.walk(lake) for f in fs if f.endswith(".parquet")]
     sources = [sorted({r.source_file for r in spark.read.parquet(p).collect()}) for p in sorted(paths, key=os.path.getmtime)]
     assert [s for part in sources for s in part] == [f"f{k:03d}" for k in range(30)]
+
+
+def test_landing_joins_events_where_they_are(spark, scratch_dir):
+    from wallpulse.sources.landing import with_latest
+
+    rows = spark.range(20_000).selectExpr("sha2(string(id), 256) as wall_id", "timestamp_seconds(id) as arrived_at", "concat('f', id % 20) as source_file")
+    rows.write.parquet(f"{scratch_dir}/events")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # less than the events, more than their files
+    try:
+        out = with_latest(spark.read.parquet(f"{scratch_dir}/events"), f"{scratch_dir}/order")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        latest = {(r.source_file, r.s) for r in out.selectExpr("source_file", "unix_seconds(_latest) as s").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert latest == {(f"f{k}", 19_980 + k) for k in range(20)}

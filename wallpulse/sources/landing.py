@@ -20,6 +20,16 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop, hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def with_latest(events: DataFrame, folder: str) -> DataFrame:
+    """Events with the latest arrival in their source file.
+
+    These times are written to ``folder`` first: Spark then knows how few they are, and the join
+    leaves the events where they are instead of shuffling and sorting all of them.
+    """
+    events.groupBy("source_file").agg(F.max("arrived_at").alias("_latest")).write.parquet(folder)
+    return events.join(events.sparkSession.read.parquet(folder), "source_file")
+
+
 def land(events: DataFrame, lake: str, rows_per_file: int = 2_000_000, least_files: int = 8) -> None:
     """Add the source files that ``lake`` doesn't have yet, by their latest ``arrived_at``, ties by name.
 
@@ -35,10 +45,9 @@ def land(events: DataFrame, lake: str, rows_per_file: int = 2_000_000, least_fil
     n = events.count()
     if not n:
         return
-    latest = events.groupBy("source_file").agg(F.max("arrived_at").alias("_latest"))
     files = max(least_files, -(-n // rows_per_file))
-    ordered = events.join(latest, "source_file").repartitionByRange(files, *ORDER)
     staging = f"{lake.rstrip('/')}-staging/{uuid.uuid4().hex}"
+    ordered = with_latest(events, f"{staging}-order").repartitionByRange(files, *ORDER)
     ordered.select(*events.columns).write.parquet(staging)
     parts = sorted(s.getPath().getName() for s in fs.listStatus(path(staging)) if s.getPath().getName().startswith("part-"))
     for k, name in enumerate(parts):

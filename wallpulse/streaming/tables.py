@@ -51,7 +51,7 @@ def _query_in_order(
     """A query that counts events in order of arrival and drops late ones."""
     use_utc(spark)
     lake = job_dir(spark, "landed_events", root)
-    land(wall_events(spark, root), lake)
+    land(wall_events(spark, root).drop("presto_ts"), lake)  # no count looks at the text of the time
     events = stream_events(spark, lake, max_files_per_trigger=files_per_batch)
     return streams.keep_counts(events, _store(spark, root), name, job_dir(spark, f"checkpoints/{name}", root), counts, late=late, **options)
 
